@@ -30,12 +30,6 @@ def series_window(key: str = KEY, order: str = ORDER):
     return Window.partitionBy(key).orderBy(order)
 
 
-def _full(agg, n: int, c: str, w) -> Column:
-    """``agg`` over the last ``n`` rows, only when all ``n`` values are present."""
-    frame = w.rowsBetween(-(n - 1), 0)
-    return F.when(F.count(c).over(frame) == n, agg(c).over(frame))
-
-
 def add_ordinal(df: DataFrame, name: str = "t", key: str = KEY, order: str = ORDER) -> DataFrame:
     """0-based position of each row within its series, in ``order``."""
     return df.withColumn(name, (F.row_number().over(series_window(key, order)) - 1).cast("int"))
@@ -119,48 +113,62 @@ def add_indicators(bars: DataFrame, key: str = KEY, order: str = ORDER) -> DataF
     """The 18 features of :data:`tickframe.schema.FEATURES` for every bar, nothing dropped.
 
     Expects ``open, high, low, close, volume`` per ``(key, order)`` row.
+    Window values are taken once per row in two window passes that share
+    one sort; ratios and guards are plain projections over them.
     """
     w = series_window(key, order)
-    prev_close = F.lag("close").over(w)
-    delta = F.col("close") - prev_close
     df = bars.withColumns({
-        "ret": C.relative_change("close", prev_close),
-        "momentum": C.relative_change("close", F.lag("close", 5).over(w)),
-        "volume_change": C.relative_change("volume", F.lag("volume").over(w)),
-        "_delta": delta,
-        "ma5": _full(F.avg, 5, "close", w),
-        "ma10": _full(F.avg, 10, "close", w),
-        "_bb_mean": _full(F.avg, 20, "close", w),
-        "_bb_sd": _full(F.stddev_samp, 20, "close", w),
-        "price_range": C.ratio(F.col("high") - F.col("low"), "close"),
-        "oc_spread": C.ratio(F.col("open") - F.col("close"), "close"),
+        "_c1": F.lag("close").over(w),
+        "_c5": F.lag("close", 5).over(w),
+        "_v1": F.lag("volume").over(w),
+        "_n5": F.count("close").over(w.rowsBetween(-4, 0)),
+        "_m5": F.avg("close").over(w.rowsBetween(-4, 0)),
+        "_n10": F.count("close").over(w.rowsBetween(-9, 0)),
+        "_m10": F.avg("close").over(w.rowsBetween(-9, 0)),
+        "_n20": F.count("close").over(w.rowsBetween(-19, 0)),
+        "_m20": F.avg("close").over(w.rowsBetween(-19, 0)),
+        "_s20": F.stddev_samp("close").over(w.rowsBetween(-19, 0)),
     })
+    delta = F.col("close") - F.col("_c1")
     df = df.withColumns({
-        "gain": F.when(F.col("_delta") > 0, F.col("_delta"))
-                 .when(F.col("_delta").isNotNull(), F.lit(0.0)),
-        "loss": F.when(F.col("_delta") < 0, -F.col("_delta"))
-                 .when(F.col("_delta").isNotNull(), F.lit(0.0)),
+        "ret": C.relative_change("close", "_c1"),
+        "momentum": C.relative_change("close", "_c5"),
+        "volume_change": C.relative_change("volume", "_v1"),
+        "gain": F.when(delta > 0, delta).when(delta.isNotNull(), F.lit(0.0)),
+        "loss": F.when(delta < 0, -delta).when(delta.isNotNull(), F.lit(0.0)),
+        "ma5": F.when(F.col("_n5") == 5, F.col("_m5")),
+        "ma10": F.when(F.col("_n10") == 10, F.col("_m10")),
+        "_bb_mean": F.when(F.col("_n20") == 20, F.col("_m20")),
+        "_bb_sd": F.when(F.col("_n20") == 20, F.col("_s20")),
+        "price_range": C.ratio(F.col("high") - F.col("low"), "close"),
+        "oc_spread": C.ratio(F.col("open") - F.col("close"), "close"),
     })
     df = df.withColumns({
-        "volatility": C.finite(_full(F.stddev_samp, 5, "ret", w)),
+        "_nr5": F.count("ret").over(w.rowsBetween(-4, 0)),
+        "_sr5": F.stddev_samp("ret").over(w.rowsBetween(-4, 0)),
         "lag1": F.lag("ret", 1).over(w),
         "lag2": F.lag("ret", 2).over(w),
-        "_g": _full(F.avg, 14, "gain", w),
-        "_l": _full(F.avg, 14, "loss", w),
+        "_ng": F.count("gain").over(w.rowsBetween(-13, 0)),
+        "_mg": F.avg("gain").over(w.rowsBetween(-13, 0)),
+        "_nl": F.count("loss").over(w.rowsBetween(-13, 0)),
+        "_ml": F.avg("loss").over(w.rowsBetween(-13, 0)),
     })
-    rs = F.col("_g") / F.col("_l")
+    g = F.when(F.col("_ng") == 14, F.col("_mg"))
+    l = F.when(F.col("_nl") == 14, F.col("_ml"))
+    rsi = (F.when(l > 0, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / l))
+           .when((l == 0) & (g > 0), F.lit(100.0)))
     df = df.withColumns({
+        "volatility": C.finite(F.when(F.col("_nr5") == 5, F.col("_sr5"))),
         "ma_ratio": C.ratio("ma5", "ma10"),
-        "rsi": C.finite(
-            F.when(F.col("_l") > 0, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + rs))
-             .when((F.col("_l") == 0) & (F.col("_g") > 0), F.lit(100.0))),
+        "rsi": C.finite(rsi),
         "bb_upper": C.finite(F.col("_bb_mean") + F.lit(2.0) * F.col("_bb_sd")),
         "bb_lower": C.finite(F.col("_bb_mean") - F.lit(2.0) * F.col("_bb_sd")),
         "hl_spread": F.col("price_range"),
     })
+    df = df.drop("_c1", "_c5", "_v1", "_n5", "_m5", "_n10", "_m10", "_n20", "_m20", "_s20",
+                 "gain", "loss", "_bb_mean", "_bb_sd", "_nr5", "_sr5", "_ng", "_mg", "_nl", "_ml")
     df = add_ema(df, (12, 26), "close", key, order)
-    df = df.withColumn("macd", C.finite(F.col("ema12") - F.col("ema26")))
-    return df.drop("_delta", "_bb_mean", "_bb_sd", "_g", "_l", "gain", "loss")
+    return df.withColumn("macd", C.finite(F.col("ema12") - F.col("ema26")))
 
 
 def add_gain_loss(bars: DataFrame, key: str = KEY, order: str = ORDER) -> DataFrame:

@@ -92,10 +92,13 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     """
     price = lines.where(is_price_file("file_path"))
     name = file_name("file_path")
-    typed = price.select(
-        "file_path", "line_no", "header",
-        symbol_of(name).alias("symbol"),
-        name.alias("file_name"),
+    # One exchange: everything below is clustered on symbol (a function of the
+    # path).  Text is parsed after the exchange, in the post-shuffle tasks.
+    raw = price.select("file_path", "line_no", "header", "date", "open", "high", "low",
+                       "close", "volume", "open_int", symbol_of(name).alias("symbol"),
+                       name.alias("file_name")).repartition("symbol")
+    typed = raw.select(
+        "file_path", "line_no", "header", "symbol", "file_name",
         C.all_true([_header_has(f) for f in REQUIRED_HEADER_FIELDS]).alias("has_columns"),
         _header_has("OpenInt").alias("needs_open_int"),
         C.parse_iso_date("date").alias("date_value"),
@@ -109,8 +112,6 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
                    + [C.bad_integer("volume")]).alias("bad_number_line"),
         C.bad_iso_date("date").alias("bad_date_line"),
     )
-    # One exchange: everything below is clustered on symbol (a function of the path).
-    typed = typed.repartition("symbol")
     by_file_dated = Window.partitionBy("symbol", "file_path").orderBy("date_value")
     typed = typed.withColumn(
         "dup_line",

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Error text of a body that is not a valid feature request.
+MALFORMED = "malformed request"
+
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
@@ -26,15 +29,9 @@ def parse_feature_bodies(df: DataFrame, body: str = "body", k: int = 15) -> Data
     all_numbers = F.forall(elem_types, lambda t: t.rlike(NUMERIC_VARIANT))
     all_finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x)
                           & (F.abs(x) != F.lit(float("inf"))))
-    error = (
-        F.when(F.col("_v").isNull(), F.lit("invalid JSON"))
-        .when(~F.col("_kind").startswith("OBJECT"), F.lit("body is not a JSON object"))
-        .when(F.col("_arr").isNull(), F.lit("key 'features' is missing or not an array"))
-        .when(F.size("_arr") != k, F.concat(F.lit(f"expected {k} values, got "),
-                                             F.size("_arr").cast("string")))
-        .when(~all_numbers, F.lit("'features' holds a value that is not a number"))
-        .when(~all_finite, F.lit("'features' holds a number out of range"))
-    )
+    valid = (F.col("_v").isNotNull() & F.col("_kind").startswith("OBJECT")
+             & F.col("_arr").isNotNull() & (F.size("_arr") == k) & all_numbers & all_finite)
+    error = F.when(~F.coalesce(valid, F.lit(False)), F.lit(MALFORMED))
     parsed = parsed.withColumn("error", error)
     parsed = parsed.withColumn("features", F.when(F.col("error").isNull(), values))
     return parsed.drop("_v", "_kind", "_arr")

@@ -251,3 +251,33 @@ SELECT CAST(1 AS BIGINT) AS model_id, CAST(count(*) AS BIGINT) AS n_rows, coales
        coalesce(CASE WHEN stddev_pop(r) > 0 THEN avg(r) / stddev_pop(r) END, 0.0) AS sharpe,
        coalesce(min(equity - peak), 0.0) AS max_drawdown
 FROM pk"""
+
+SCORED_REQUESTS_SQL = """WITH req AS (
+  SELECT request_id, body,
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                       AND json_type(json_extract(body, '$.features')) = 'ARRAY' END, false) AS is_arr
+  FROM score_requests
+),
+elems AS (
+  SELECT request_id, CASE WHEN is_arr THEN json_extract(body, '$.features[*]') END AS e FROM req
+),
+checked AS (
+  SELECT request_id, e,
+         coalesce(len(e) = 15 AND list_bool_and(list_transform(e, lambda x:
+             CASE WHEN json_type(x) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                  THEN isfinite(TRY_CAST(x AS DOUBLE)) ELSE false END)), false) AS valid
+  FROM elems
+),
+model AS (SELECT DISTINCT * FROM model_params WHERE model_id = 1),
+expanded AS (SELECT request_id, e, unnest(range(15)) AS pos FROM checked WHERE valid),
+dec AS (
+  SELECT x.request_id, any_value(m.intercept)
+         + sum(m.weight * (CAST(x.e[x.pos + 1] AS DOUBLE) - m.mean) / m.scale) AS d
+  FROM expanded x JOIN model m ON m.position = x.pos
+  GROUP BY x.request_id
+)
+SELECT c.request_id,
+       CAST(CASE WHEN c.valid THEN CASE WHEN d.d > 0 THEN 1 ELSE 0 END END AS INTEGER) AS prediction,
+       CASE WHEN c.valid THEN CASE WHEN d.d > 0 THEN 'UP' ELSE 'DOWN' END END AS signal,
+       CASE WHEN NOT c.valid THEN 'malformed request' END AS error
+FROM checked c LEFT JOIN dec d ON c.request_id = d.request_id"""

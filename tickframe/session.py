@@ -7,6 +7,7 @@ when it is unset, callers (tests, local runs) set it before calling.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +38,25 @@ def build_session(master: str = "local[*]", app_name: str = "tickframe",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    Read from the running context or ``spark.checkpoint.dir``.  Only a local
+    session with neither set gets a fresh folder of its own (as tests and
+    single-machine runs do); on a cluster the setting must name a folder that
+    every executor can reach.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
         conf = spark.conf.get("spark.checkpoint.dir", None)
         if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-            folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach")
+            sc.setCheckpointDir(conf)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        else:
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
+        folder = sc.getCheckpointDir()
     return folder
 
 

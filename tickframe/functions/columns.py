@@ -29,7 +29,8 @@ def col(c: str | Column) -> Column:
 def finite(c: str | Column) -> Column:
     """``c`` where it is a finite number, else NULL."""
     c = col(c)
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(POS_INF)), c)
+    # NaN compares above every number and infinity is not below itself.
+    return F.when(F.abs(c) < F.lit(POS_INF), c)
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:

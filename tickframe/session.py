@@ -37,6 +37,11 @@ def build_session(master: str = "local[*]", app_name: str = "tickframe",
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's configured shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 

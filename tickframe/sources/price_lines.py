@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import columns as C
+from tickframe.session import shuffle_partitions
 from tickframe.schema import (
     PRICE_FILE_EXTENSION, REQUIRED_HEADER_FIELDS, SYMBOL_SUFFIX,
 )
@@ -96,7 +97,10 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     # path).  Text is parsed after the exchange, in the post-shuffle tasks.
     raw = price.select("file_path", "line_no", "header", "date", "open", "high", "low",
                        "close", "volume", "open_int", symbol_of(name).alias("symbol"),
-                       name.alias("file_name")).repartition("symbol")
+                       name.alias("file_name"))
+    # The window stages after this exchange are CPU-bound on few bytes, so the
+    # partition count is the configured one rather than a size-based coalesce.
+    raw = raw.repartition(shuffle_partitions(lines.sparkSession), "symbol")
     typed = raw.select(
         "file_path", "line_no", "header", "symbol", "file_name",
         C.all_true([_header_has(f) for f in REQUIRED_HEADER_FIELDS]).alias("has_columns"),

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.prefix import exclusive_prefix
 
-RUNNING = (Window.partitionBy("symbol").orderBy("date")
-           .rowsBetween(Window.unboundedPreceding, 0))
+
+def _running():
+    return Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
 
 
 def strategy_returns(scored: DataFrame, timing: str = "same_bar") -> DataFrame:
@@ -37,8 +38,8 @@ def strategy_returns(scored: DataFrame, timing: str = "same_bar") -> DataFrame:
 
 
 def _local_running(strat: DataFrame) -> DataFrame:
-    return (strat.withColumn("_c", F.sum("strategy_ret").over(RUNNING))
-            .withColumn("_pk", F.max("_c").over(RUNNING))
+    return (strat.withColumn("_c", F.sum("strategy_ret").over(_running()))
+            .withColumn("_pk", F.max("_c").over(_running()))
             .withColumn("_pos", F.row_number().over(Window.partitionBy("symbol").orderBy("date")) - 1))
 
 

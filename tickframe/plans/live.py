@@ -7,8 +7,8 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tickframe.functions.columns import signal_label
 from tickframe.operators import indicators as ind
 from tickframe.operators.linear import LinearModel, load_linear_model, score_rows
 from tickframe.plans import oracle
@@ -83,7 +83,7 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
     return live_features(merged_bars(spark, root)).select("symbol", "date", "close")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalise_ticker(text: pd.Series) -> pd.Series:
     """NFKC-normalise, strip surrounding white space and upper-case; empty gives NULL."""
     def one(s):

@@ -193,7 +193,7 @@ def lines_from_csv(spark, root: str, glob: str = "*.txt") -> DataFrame:
     ``file_path`` is the path relative to ``root``; blank lines are skipped.
     """
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-           .option("wholetext", "true").text(root)
+           .text(root, wholetext=True)
            .select(F.col("value"), F.col("_metadata.file_path").alias("abs_path")))
     prefix = root.rstrip("/") + "/"
     prefix = prefix[len("file:"):] if prefix.startswith("file:") else prefix

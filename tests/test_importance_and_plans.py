@@ -46,10 +46,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feature_panel_uses_one_exchange_and_no_python(spark, small):
+def test_feature_panel_shuffles_lines_once_and_runs_no_python(spark, small):
+    # The lines cross one exchange, on symbol, shared by every indicator
+    # window; the other exchanges build the one-row-per-file verdict table,
+    # which reaches the lines as a broadcast.
     plan = _plan(features.build_features(spark, small))
-    assert plan.count("Exchange hashpartitioning(symbol") == 1
-    assert "Exchange" not in plan.replace("Exchange hashpartitioning(symbol", "")
+    lines_side, verdict_side = plan.split("BroadcastExchange", 1)
+    assert lines_side.count("Exchange") == 1
+    assert lines_side.count("Exchange hashpartitioning(symbol") == 1
+    assert "HashAggregate" in verdict_side
     assert "Python" not in plan and "ArrowEval" not in plan
 
 

@@ -55,8 +55,8 @@ def test_bad_files_are_rejected_with_their_reason(spark):
     _write(root, "b/twin.us.txt", good)
     _write(root, "missing.us.txt", "Date,Open,High,Low,Close,Volume\n2020-01-01,1,1,1,N/A,10\n,1,1,1,1,1\n")
     lines = pl.lines_from_csv(spark, root)
-    annotated = pl.annotate_lines(lines)
-    reasons = {r["file_path"]: r["reason"] for r in pl.rejected_files(annotated).collect()}
+    verdicts = pl.file_verdicts(pl.typed_lines(lines))
+    reasons = {r["file_path"]: r["reason"] for r in pl.rejected_files(verdicts).collect()}
     assert reasons == {
         "noclose.us.txt": "missing_column", "text.us.txt": "bad_number", "dash.us.txt": "bad_number",
         "usdate.us.txt": "bad_date", "dup.us.txt": "duplicate_date",
@@ -126,3 +126,34 @@ def test_parse_helpers_treat_tokens_as_missing(spark):
     assert got == [("NA", None), ("", None), (" ", None), ("1e3", 1000.0), ("-.5", -0.5), ("1,0", None)]
     bad = [r[0] for r in df.select(pl.C.bad_decimal("x")).collect()]
     assert bad == [False, False, True, False, False, True]
+
+
+def test_verdicts_hold_for_hot_files_and_many_copies(spark):
+    # Made-up lines: one large file whose last date repeats, one large clean
+    # file, and a ticker copied into 40 folders.
+    start = datetime.date(2000, 1, 3)
+    header = "Date,Open,High,Low,Close,Volume"
+
+    def rows(path, n, repeat_last=False):
+        out = []
+        for i in range(n):
+            d = (start + datetime.timedelta(days=i)).isoformat()
+            out.append((path, i + 1, header, d, "1", "1", "1", "1", "10", None))
+        if repeat_last:
+            out.append((path, n + 1, header, out[-1][3], "1", "1", "1", "1", "10", None))
+        return out
+
+    data = rows("hot.us.txt", 3000, repeat_last=True) + rows("big.us.txt", 3000)
+    for k in range(40):
+        data += rows(f"backup/{k}/cc.us.txt", 30)
+    lines = spark.createDataFrame(
+        data, "file_path string, line_no int, header string, date string, open string, "
+              "high string, low string, close string, volume string, open_int string")
+    verdicts = {r["file_path"]: r["reason"]
+                for r in pl.file_verdicts(pl.typed_lines(lines)).collect()}
+    assert verdicts["hot.us.txt"] == "duplicate_date"
+    assert verdicts["big.us.txt"] is None
+    assert {verdicts[f"backup/{k}/cc.us.txt"] for k in range(40)} == {"duplicate_symbol"}
+    bars = pl.load_bars(lines)
+    assert bars.count() == 3000
+    assert bars.select("symbol").distinct().collect()[0][0] == "big"

@@ -6,11 +6,12 @@ Input is a *lines* DataFrame with one row per data line of a price file:
 file's header.  :func:`lines_from_csv` builds it from CSV files on storage;
 the ``price_lines`` table holds it ready-made.
 
-Validation runs as window aggregates over one hash exchange on ``symbol``:
-a ticker's files land in one task, so the per-file verdicts, the
-duplicate-ticker check and the later indicator windows need no further
-shuffle.  A ticker has at most one bar per trading day in each file, so the
-work per task is bounded by the calendar, not by the size of the data set.
+Validation is a set of grouped aggregates that yield one verdict per file;
+the verdicts join back to the lines by path.  Aggregates combine map-side,
+so neither a huge file nor many copies of one file concentrate in a task.
+Accepted lines are then hash-partitioned on ``symbol`` once for the
+indicator windows: after rejection a ticker has at most one bar per
+trading day, so the work per task is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -83,27 +84,17 @@ def _header_has(field: str) -> Column:
     return F.array_contains(F.split(F.col("header"), ","), F.lit(field))
 
 
-def annotate_lines(lines: DataFrame) -> DataFrame:
-    """Typed lines of every price file with the file's verdict.
-
-    Adds ``file_name, symbol, date_value, open_v, high_v, low_v, close_v,
-    volume_v, open_int_v, needs_open_int`` and ``reason`` (NULL for an
-    accepted file, else the first reason in :data:`REJECT_REASONS`).
-    The result is hash-partitioned on ``symbol``.
-    """
-    price = lines.where(is_price_file("file_path"))
+def _price_lines(lines: DataFrame) -> DataFrame:
+    """Lines of price files as text, with ``symbol`` and ``file_name``."""
     name = file_name("file_path")
-    # One exchange: everything below is clustered on symbol (a function of the
-    # path).  Text is parsed after the exchange, in the post-shuffle tasks.
-    raw = price.select("file_path", "line_no", "header", "date", "open", "high", "low",
-                       "close", "volume", "open_int", symbol_of(name).alias("symbol"),
-                       name.alias("file_name"))
-    # The window stages after this exchange are CPU-bound on few bytes, so the
-    # partition count is the configured one rather than a size-based coalesce.
-    raw = raw.repartition(shuffle_partitions(lines.sparkSession), "symbol")
-    typed = raw.select(
-        "file_path", "line_no", "header", "symbol", "file_name",
-        C.all_true([_header_has(f) for f in REQUIRED_HEADER_FIELDS]).alias("has_columns"),
+    return lines.where(is_price_file("file_path")).select(
+        "file_path", "line_no", "header", "date", "open", "high", "low", "close", "volume",
+        "open_int", symbol_of(name).alias("symbol"), name.alias("file_name"))
+
+
+def _parsed(text: DataFrame) -> list[Column]:
+    """Typed values of a text line (see :func:`typed_lines`)."""
+    return [
         _header_has("OpenInt").alias("needs_open_int"),
         C.parse_iso_date("date").alias("date_value"),
         C.parse_decimal("open").alias("open_v"),
@@ -112,53 +103,103 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
         C.parse_decimal("close").alias("close_v"),
         C.parse_integer("volume").alias("volume_v"),
         F.when(_header_has("OpenInt"), C.parse_integer("open_int")).alias("open_int_v"),
+    ]
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line of every price file with its text parsed and per-line flags.
+
+    Columns: ``file_path, line_no, header, symbol, file_name, has_columns,
+    needs_open_int, date_value, open_v, high_v, low_v, close_v, volume_v,
+    open_int_v, bad_number_line, bad_date_line``.
+    """
+    text = _price_lines(lines)
+    return text.select(
+        "file_path", "line_no", "header", "symbol", "file_name",
+        C.all_true([_header_has(f) for f in REQUIRED_HEADER_FIELDS]).alias("has_columns"),
+        *_parsed(text),
         C.any_true([C.bad_decimal(c) for c in ("open", "high", "low", "close")]
                    + [C.bad_integer("volume")]).alias("bad_number_line"),
         C.bad_iso_date("date").alias("bad_date_line"),
     )
-    by_file_dated = Window.partitionBy("symbol", "file_path").orderBy("date_value")
-    typed = typed.withColumn(
-        "dup_line",
-        F.coalesce(F.col("date_value") == F.lag("date_value").over(by_file_dated), F.lit(False)),
+
+
+def file_verdicts(typed: DataFrame) -> DataFrame:
+    """One row per price file: ``file_path, symbol, reason``.
+
+    ``reason`` is NULL for an accepted file, else the first reason in
+    :data:`REJECT_REASONS` that applies.  Every step is a grouped aggregate,
+    so Spark combines rows map-side before any shuffle: a file with millions
+    of lines, or a ticker with thousands of copies of its file, costs one
+    partial-aggregate row per task rather than one oversized task.
+    """
+    # Level 1 per (file, date): a date on two lines of one file repeats;
+    # NULL dates never count as repeats.  Level 2 folds the dates of a file.
+    # A file's header is the same on all its lines, so the column check runs
+    # once per file, after the aggregation.
+    per_date = typed.groupBy("file_path", "symbol", "header", "date_value").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.bool_or("bad_number_line").alias("_num"),
+        F.bool_or("bad_date_line").alias("_date"),
     )
-    by_file = Window.partitionBy("symbol", "file_path")
-    typed = typed.withColumns({
-        "file_bad_number": F.max("bad_number_line").over(by_file),
-        "file_bad_date": F.max("bad_date_line").over(by_file),
-        "file_dup_date": F.max("dup_line").over(by_file),
-    })
-    early = (
-        F.when(~F.col("has_columns"), F.lit("missing_column"))
-        .when(F.col("file_bad_number"), F.lit("bad_number"))
-        .when(F.col("file_bad_date"), F.lit("bad_date"))
-        .when(F.col("file_dup_date"), F.lit("duplicate_date"))
+    per_file = per_date.groupBy("file_path", "symbol", "header").agg(
+        F.bool_or("_num").alias("bad_number"),
+        F.bool_or("_date").alias("bad_date"),
+        F.bool_or(F.col("date_value").isNotNull() & (F.col("_n") > 1)).alias("dup_date"),
     )
-    typed = typed.withColumn("early_reason", early)
-    by_symbol = Window.partitionBy("symbol")
-    clean_path = F.when(F.col("early_reason").isNull(), F.col("file_path"))
-    shared = F.min(clean_path).over(by_symbol) != F.max(clean_path).over(by_symbol)
-    typed = typed.withColumn(
-        "reason",
+    early = (F.when(~F.col("has_columns"), F.lit("missing_column"))
+             .when(F.col("bad_number"), F.lit("bad_number"))
+             .when(F.col("bad_date"), F.lit("bad_date"))
+             .when(F.col("dup_date"), F.lit("duplicate_date")))
+    per_file = per_file.withColumns({
+        "has_columns": C.all_true([_header_has(f) for f in REQUIRED_HEADER_FIELDS]),
+    }).withColumn("early_reason", early)
+    # A ticker read cleanly from more than one file is ambiguous.  The window
+    # runs over the verdict table, one row per file, not over lines.
+    clean = F.count(F.when(F.col("early_reason").isNull(), F.lit(1))).over(
+        Window.partitionBy("symbol"))
+    return per_file.select(
+        "file_path", "symbol",
         F.coalesce(F.col("early_reason"),
-                   F.when(shared, F.lit("duplicate_symbol"))),
+                   F.when(clean > 1, F.lit("duplicate_symbol"))).alias("reason"),
     )
-    return typed.drop("has_columns", "bad_number_line", "bad_date_line", "dup_line",
-                      "file_bad_number", "file_bad_date", "file_dup_date", "early_reason")
 
 
-def rejected_files(annotated: DataFrame) -> DataFrame:
+def annotate_lines(lines: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """Text lines of every price file with the file's ``reason`` (NULL when accepted).
+
+    The verdict table has one row per file.  The join on ``file_path`` is
+    left to adaptive execution: it broadcasts the verdicts when their
+    measured size is under the broadcast threshold, and otherwise plans a
+    shuffled join whose oversized partitions (a hot file) are split.
+    """
+    if verdicts is None:
+        verdicts = file_verdicts(typed_lines(lines))
+    return _price_lines(lines).join(verdicts.select("file_path", "reason"), "file_path")
+
+
+def rejected_files(verdicts: DataFrame) -> DataFrame:
     """One row per rejected price file: ``file_path, symbol, reason``."""
-    return (annotated.where(F.col("reason").isNotNull())
-            .select("file_path", "symbol", "reason").dropDuplicates(["symbol", "file_path"]))
+    return verdicts.where(F.col("reason").isNotNull()).select("file_path", "symbol", "reason")
 
 
 def accepted_lines(annotated: DataFrame) -> DataFrame:
     """Lines of accepted files, typed, with a parsed date (NULL-date lines dropped).
 
     Columns: ``file_path, line_no, symbol, date, open, high, low, close,
-    volume, open_int, needs_open_int``.
+    volume, open_int, needs_open_int``.  Hash-partitioned on ``symbol`` with
+    the configured partition count, so per-ticker windows that follow need
+    no further exchange; the text is parsed after that exchange, in parallel
+    and only for accepted files.  An accepted file has one line per date and
+    a ticker has one accepted file, so a ticker's partition share is bounded
+    by the calendar, whatever the skew of the raw lines.
     """
-    return annotated.where(F.col("reason").isNull() & F.col("date_value").isNotNull()).select(
+    kept = annotated.where(F.col("reason").isNull()).drop("reason")
+    # The window stages after this exchange are CPU-bound on few bytes, so the
+    # partition count is the configured one rather than a size-based coalesce.
+    kept = kept.repartition(shuffle_partitions(annotated.sparkSession), "symbol")
+    typed = kept.select("file_path", "line_no", "symbol", *_parsed(kept))
+    return typed.where(F.col("date_value").isNotNull()).select(
         "file_path", "line_no", "symbol",
         F.col("date_value").alias("date"),
         F.col("open_v").alias("open"), F.col("high_v").alias("high"),

@@ -93,13 +93,16 @@ def selected_feature_mask(spark: SparkSession, root: str, model_id: int = 1) ->
     return selected_mask(tables.model_params(spark, root), model_id)
 
 
-def score_requests_frame(requests: DataFrame, model) -> DataFrame:
-    """Validate bodies and score the valid ones; malformed bodies keep a row with an ``error``."""
+def score_requests_frame(requests: DataFrame, model, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Validate bodies and score the valid ones; malformed bodies keep a row with an ``error``.
+
+    ``keep`` names request columns to carry through next to the answer.
+    """
     parsed = parse_feature_bodies(requests, "body", len(model.terms))
     by_position = sorted(model.terms, key=lambda t: t.position)
     values = unpack("features", [t.feature for t in by_position])
     scored = score_rows(parsed, model, values)
-    return scored.select("request_id", "prediction", "signal", "error")
+    return scored.select("request_id", *keep, "prediction", "signal", "error")
 
 
 def score_api_requests(spark: SparkSession, root: str, model_id: int = 1) -> DataFrame:
@@ -108,6 +111,24 @@ def score_api_requests(spark: SparkSession, root: str, model_id: int = 1) -> Dat
     return score_requests_frame(tables.score_requests(spark, root), model)
 
 
+def request_outcomes(spark: SparkSession, root: str, model_id: int = 1) -> DataFrame:
+    """Prediction-service traffic per client and hour of receipt, by outcome.
+
+    ``outcome`` is the answer a request got: ``UP``, ``DOWN`` or the error
+    text of a malformed body.  Used to watch for clients whose requests are
+    rejected.  The count is a grouped aggregate that combines map-side, so a
+    client sending most of the traffic does not concentrate in one task.
+    """
+    model = load_linear_model(tables.model_params(spark, root), model_id)
+    scored = score_requests_frame(tables.score_requests(spark, root), model,
+                                  keep=("client", "received_at"))
+    return scored.groupBy(
+        "client",
+        F.date_trunc("hour", "received_at").alias("hour"),
+        F.coalesce("signal", "error").alias("outcome"),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("n_requests"))
+
+
 def strategy_rows(spark: SparkSession, root: str, model_id: int = 1) -> DataFrame:
     """Scored test rows with ``strategy_ret = prediction * ret`` (same-bar timing)."""
     return bt.strategy_returns(scored_test_rows(spark, root, model_id))
@@ -281,3 +302,12 @@ SELECT c.request_id,
        CASE WHEN c.valid THEN CASE WHEN d.d > 0 THEN 'UP' ELSE 'DOWN' END END AS signal,
        CASE WHEN NOT c.valid THEN 'malformed request' END AS error
 FROM checked c LEFT JOIN dec d ON c.request_id = d.request_id"""
+
+
+REQUEST_OUTCOMES_SQL = f"""
+WITH scored AS ({SCORED_REQUESTS_SQL})
+SELECT r.client, date_trunc('hour', r.received_at) AS hour,
+       coalesce(s.signal, s.error) AS outcome, CAST(count(*) AS BIGINT) AS n_requests
+FROM scored s JOIN score_requests r ON s.request_id = r.request_id
+GROUP BY 1, 2, 3
+"""

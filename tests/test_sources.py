@@ -157,3 +157,33 @@ def test_verdicts_hold_for_hot_files_and_many_copies(spark):
     bars = pl.load_bars(lines)
     assert bars.count() == 3000
     assert bars.select("symbol").distinct().collect()[0][0] == "big"
+
+
+def test_identical_files_match_brute_force(spark):
+    # Made-up lines: three exact copies, a near copy that differs only by a
+    # NULL against an empty field, one with two lines' numbers swapped, and
+    # an unrelated file.
+    header = "Date,Open,High,Low,Close,Volume"
+    base = [(1, "2020-01-01", "1", "10"), (2, "2020-01-02", "2", "20")]
+
+    def file(path, rows):
+        return [(path, n, header, d, c, c, c, c, v, None) for n, d, c, v in rows]
+
+    data = (file("a/x.us.txt", base) + file("b/x.us.txt", base) + file("c/x.us.txt", base)
+            + file("d/x.us.txt", [(1, "2020-01-01", "1", "10"), (2, "2020-01-02", "2", "20")])
+            + file("e/x.us.txt", [(2, "2020-01-01", "1", "10"), (1, "2020-01-02", "2", "20")])
+            + file("f/y.us.txt", [(1, "2021-01-01", "5", "50")]))
+    data = [r if r[0] != "d/x.us.txt" or r[1] != 2 else r[:9] + ("",) for r in data]
+    schema = ("file_path string, line_no int, header string, date string, open string, "
+              "high string, low string, close string, volume string, open_int string")
+    got = sorted(tuple(r) for r in pl.identical_files(spark.createDataFrame(data, schema)).collect())
+    content = {}
+    for r in data:
+        content.setdefault(r[0], []).append(r[1:])
+    groups = {}
+    for path, rows in content.items():
+        groups.setdefault(tuple(sorted(rows)), []).append(path)
+    want = sorted((p, p.split("/")[-1].replace(".us.txt", ""), min(g), len(g))
+                  for g in groups.values() if len(g) > 1 for p in g)
+    assert got == want
+    assert [r[0] for r in got] == ["a/x.us.txt", "b/x.us.txt", "c/x.us.txt"]

@@ -209,6 +209,35 @@ def accepted_lines(annotated: DataFrame) -> DataFrame:
     )
 
 
+def identical_files(lines: DataFrame) -> DataFrame:
+    """Price files whose lines equal another price file's, line for line.
+
+    Columns: ``file_path, symbol, copy_of, n_copies``: ``copy_of`` is the
+    first file of the group in binary path order and ``n_copies`` the group
+    size (at least 2).  A file's fingerprint is its line count with exact
+    decimal sums of two independent hashes of each line (line number,
+    header and every field, NULLs included).  All are grouped aggregates
+    that combine map-side, so neither a huge file nor thousands of copies of
+    one file concentrate in a task.
+    """
+    fields = ["line_no", "header", "date", "open", "high", "low", "close", "volume", "open_int"]
+    # Tag each field with its NULL-ness so a NULL and an empty text differ.
+    tagged = [F.struct(F.col(c).isNull(), F.col(c)) for c in fields]
+    price = lines.where(is_price_file("file_path"))
+    per_file = price.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.xxhash64(*tagged).cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.hash(*tagged).cast("decimal(38,0)")).alias("_h2"),
+    )
+    key = ["_n", "_h1", "_h2"]
+    groups = (per_file.groupBy(*key)
+              .agg(F.min("file_path").alias("copy_of"), F.count(F.lit(1)).alias("n_copies"))
+              .where(F.col("n_copies") > 1))
+    return per_file.join(groups, key).select(
+        "file_path", symbol_of(file_name("file_path")).alias("symbol"), "copy_of",
+        F.col("n_copies").cast("int").alias("n_copies"))
+
+
 def load_bars(lines: DataFrame) -> DataFrame:
     """Typed daily bars of every accepted price file, unique on ``(symbol, date)``.
 

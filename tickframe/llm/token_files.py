@@ -18,7 +18,6 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,13 +32,13 @@ from tokenizers import Tokenizer
 from tickframe.session import scratch_path, shuffle_partitions
 from tickframe.sources.tables import read_table
 
-END_ID = 1
+_END = (1).to_bytes(4, "little")  # the id 1 ends every document
 NO_ID = -(1 << 63)  # stands for a missing doc_id in a file
 _ID_FRAME, _TABLE_FRAME, _TABLE_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 _FOOTER = struct.Struct("<IBI")
 _BETWEEN = "\x01"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
 
 
 class WordEncoder:
@@ -51,35 +50,44 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.between = self._ids(_BETWEEN)
-        self.marks = {m: tuple(self._ids(m.decode())) for m in (b".", b",")}
-        self.words: dict[bytes, tuple[int, ...]] = {}
+        self.marks = {m: self._packed(m) for m in (b".", b",")}
+        self.words: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _packed(self, word: bytes) -> bytes:
+        return np.array(self._ids(word.decode("utf-8", "replace")), "<u4").tobytes()
+
     def _learn(self, words: set[bytes]) -> None:
         bare = {w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() else w for w in words} - self.words.keys()
         plain = [w for w in bare if b"\x01" not in w]
         for at in range(0, len(plain), 5000):
             part = plain[at:at + 5000]
-            ids = np.array(self._ids(f" {_BETWEEN} ".join(w.decode("utf-8", "replace") for w in part)), np.int64)
-            cuts = np.flatnonzero(ids == self.between[0])
-            flat = ids.tolist()
-            for word, start, end in zip(part, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]):
-                self.words[word] = tuple(flat[start:end])
+            ids = np.array(self._ids(f" {_BETWEEN} ".join(w.decode("utf-8", "replace") for w in part)), "<u4")
+            ends = np.append(np.flatnonzero(ids == self.between[0]), len(ids)) * 4
+            flat, start = ids.tobytes(), 0
+            for word, end in zip(part, ends.tolist()):
+                self.words[word] = flat[start:end]
+                start = end + 4
         for word in bare.difference(plain):
-            self.words[word] = tuple(self._ids(word.decode("utf-8", "replace")))
+            self.words[word] = self._packed(word)
         for word in words - self.words.keys():
             self.words[word] = self.words[word[:-1]] + self.marks[word[-1:]]
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text; a null text has none."""
-        cut = [(t or "").encode("utf-8", "replace").split() for t in texts]
+    @staticmethod
+    def _cut(text: bytes) -> list[bytes]:
+        """Words in lower case, as the vocabulary has them, unless a special token may be near."""
+        return (text if b"<|" in text else text.lower()).split()
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit numbers; a null text has none."""
+        cut = [self._cut((t or "").encode("utf-8", "replace")) for t in texts]
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
         self._learn(set().union(*cut) - self.words.keys())
         for words in cut:
-            yield np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.uint32)
+            yield b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -161,8 +169,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> None
             ids, texts = frame["doc_id"].tolist(), frame["text"].tolist()
             for at in range(0, len(ids), 500):
                 for doc_id, found in zip(ids[at:at + 500], encoder.encode(texts[at:at + 500])):
-                    writer.add(doc_id, np.append(found, np.uint32(END_ID)).astype("<u4").tobytes())
-                    tokens += len(found) + 1
+                    writer.add(doc_id, found + _END)
+                    tokens += len(found) // 4 + 1
         if writer:
             writer.close()
             yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "file": [name],

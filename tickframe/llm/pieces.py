@@ -30,7 +30,7 @@ SPACE = "▁"
 _LETTER = "[a-zA-ZÀ-ÿ]"
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}\\n\\t.,]*{_LETTER}(?=[.,])|{SPACE}*[^{SPACE}\\n\\t]+|{SPACE}+|[\\n\\t]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CACHED_UNITS, _MEMO_BITS = 400_000, 20
+_CACHED_UNITS, _MEMO_BITS = 300_000, 20
 
 
 def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
@@ -75,7 +75,7 @@ class PieceModel:
         self.likely[self.keys >> np.uint64(64 - _MEMO_BITS)] = True
         if not unigram:
             self._learn_merges()
-        self.units: dict[str, np.ndarray] = {}
+        self.units: dict[str, bytes] = {}
 
     def _learn_merges(self) -> None:
         """How merges build each piece, and which two pieces merge into which.
@@ -148,8 +148,8 @@ class PieceModel:
             open_ = open_[~wrong & (latest >= 0)]
         return fine
 
-    def _encode_equal(self, units: list[str]) -> list[np.ndarray]:
-        """Encode units of one length together."""
+    def _encode_equal(self, units: list[str]) -> list[bytes]:
+        """Encode units of one length together; ids come as 32-bit numbers in bytes."""
         codes = _codes(units)
         count, length = codes.shape
         hashes = _prefix_hashes(codes)
@@ -185,7 +185,7 @@ class PieceModel:
                 else:
                     ids.append(i)
                 end = begin
-            out.append(np.array(ids[::-1], np.int32))
+            out.append(np.array(ids[::-1], np.int32).tobytes())
         return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -201,8 +201,7 @@ class PieceModel:
             for at in range(0, len(units), step):
                 part = units[at:at + step]
                 self.units.update(zip(part, self._encode_equal(part)))
-        empty = np.array([], np.int32)
-        return [np.concatenate([self.units[u] for u in units]) if units else empty for units in cut]
+        return [np.frombuffer(b"".join(map(self.units.__getitem__, units)), np.int32) for units in cut]
 
     def decode(self, ids: np.ndarray) -> str:
         """The normalised text that the ids stand for, without the space put before it."""

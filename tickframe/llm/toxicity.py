@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,26 @@ _WORD = re.compile(r"[^\W\d_]+")
 def word_ids(text: str | None) -> np.ndarray:
     """Hashes of a text's distinct words in lower case, ascending; none for a null text."""
     words = set(_WORD.findall((text or "").lower()))
-    return np.unique(np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in words], np.int64))
+    return np.unique(np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in words], np.uint32).view(np.int32))
+
+
+class UsedWords(NamedTuple):
+    """Which texts use which words: ``ids`` ascending, and a text and word number per use."""
+
+    ids: np.ndarray
+    texts: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray], least: int = 5) -> UsedWords:
+        """Words that at least ``least`` texts use.  Most others go by a rough count, before the costly sort."""
+        flat = np.concatenate([np.array([], np.int32), *texts])
+        rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
+        slots = flat.view(np.uint32) >> 10
+        usual = np.bincount(slots, minlength=1)[slots] >= least
+        ids, at, seen = np.unique(flat[usual], return_inverse=True, return_counts=True)
+        place = np.where(seen >= least, np.cumsum(seen >= least) - 1, -1)[at]
+        return cls(ids[seen >= least], rows[usual][place >= 0], place[place >= 0])
 
 
 def _chance(x):
@@ -51,7 +71,7 @@ class SeverityModel:
         return _chance(positions[:, None] - self.thresholds)
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.1,
+    def fit(cls, used: UsedWords, grades: np.ndarray, steps: int = 300, rate: float = 0.1,
             sparsity: float = 2e-4, evidence: float = 5.0) -> SeverityModel:
         """Maximum likelihood with an L1 penalty, over words whose use differs by grade.
 
@@ -60,30 +80,27 @@ class SeverityModel:
         """
         top = int(grades.max(initial=0))
         if not top:
-            return cls(np.array([], np.int64), np.array([]), np.array([10.0]))
-        lengths = np.array([len(t) for t in texts])
-        flat, rows = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
-        ids, at = np.unique(flat, return_inverse=True)
-        seen, marked, share = np.bincount(at), np.bincount(at, grades[rows] > 0), (grades > 0).mean()
-        error = np.sqrt(seen * share * (1 - share) + 1e-9)
-        chosen = (seen >= 5) & (np.abs(marked - seen * share) >= evidence * error)
-        keep, place = chosen[at], np.cumsum(chosen) - 1
-        columns, rows, ids = place[at[keep]], rows[keep], ids[chosen]
+            return cls(np.array([], np.int32), np.array([]), np.array([10.0]))
+        size, share = len(used.ids), (grades > 0).mean()
+        seen, marked = np.bincount(used.words, minlength=size), np.bincount(used.words, grades[used.texts] > 0, size)
+        chosen = np.abs(marked - seen * share) >= evidence * np.sqrt(seen * share * (1 - share) + 1e-9)
+        keep = chosen[used.words]
+        columns, rows, ids = (np.cumsum(chosen) - 1)[used.words[keep]], used.texts[keep], used.ids[chosen]
         above = np.array([(grades >= k).mean() for k in range(1, top + 1)])
         above = np.clip(np.minimum.accumulate(above), 1e-4, 1 - 1e-4)
         parameters = np.concatenate([np.zeros(len(ids)), np.log((1 - above) / above)])
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
         for step in range(1, steps + 1):
             weights, cuts = parameters[:len(ids)], parameters[len(ids):]
-            positions = np.bincount(rows, weights[columns], len(texts))
+            positions = np.bincount(rows, weights[columns], len(grades))
             bounds = np.concatenate([[-np.inf], cuts, [np.inf]])
             lower, upper = _chance(bounds[grades] - positions), _chance(bounds[grades + 1] - positions)
             lower, upper = np.where(grades == 0, 0, lower), np.where(grades == top, 1, upper)
             within = np.maximum(upper - lower, 1e-9)
-            slope = np.bincount(columns, (1 - upper - lower)[rows] * -1, len(ids))
+            slope = np.bincount(columns, (upper + lower - 1)[rows], len(ids))
             cut_slope = (np.bincount(grades, -upper * (1 - upper) / within, top + 1)[:top]
                          + np.bincount(grades, lower * (1 - lower) / within, top + 1)[1:])
-            gradient = np.concatenate([-slope, cut_slope]) / len(texts)
+            gradient = np.concatenate([-slope, cut_slope]) / len(grades)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient ** 2 - square)
             parameters = parameters - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -94,34 +111,33 @@ class SeverityModel:
         return cls(ids[used], parameters[:len(ids)][used], parameters[len(ids):])
 
 
-def severity_grades(texts: list[np.ndarray], toxic: np.ndarray, grades: int = 3) -> np.ndarray:
+def severity_grades(used: UsedWords, toxic: np.ndarray, grades: int = 3) -> np.ndarray:
     """Grades 0 to ``grades`` from plain toxic marks.
 
     Clean texts have grade 0.  Toxic texts are graded by how many different words they use
     that toxic texts use at least ten times as often as clean ones, cut into equal parts.
     """
-    if not len(texts) or not toxic.any():
-        return np.zeros(len(texts), np.int64)
-    flat, rows = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    ids, at = np.unique(flat, return_inverse=True)
-    bad, clean = np.bincount(at, toxic[rows]), np.bincount(at, 1 - toxic[rows])
+    if not toxic.any():
+        return np.zeros(len(toxic), np.int64)
+    size = len(used.ids)
+    bad, clean = (np.bincount(used.words, marks[used.texts], size) for marks in (toxic, 1 - toxic))
     abusive = (bad >= 5) & ((bad / toxic.sum()) >= 10 * (clean + 1) / max(1, (1 - toxic).sum()))
-    used = np.bincount(rows, abusive[at], len(texts))
-    cuts = np.quantile(used[toxic > 0], np.arange(1, grades) / grades)
-    return np.where(toxic > 0, 1 + np.searchsorted(np.unique(cuts), used, "left"), 0).astype(np.int64)
+    number = np.bincount(used.texts, abusive[used.words], len(toxic))
+    cuts = np.quantile(number[toxic > 0], np.arange(1, grades) / grades)
+    return np.where(toxic > 0, 1 + np.searchsorted(np.unique(cuts), number, "left"), 0).astype(np.int64)
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", graded: bool = False,
                  fit_rows: int = 20_000) -> SeverityModel:
     """Fit on about ``fit_rows`` labelled documents; ``graded`` labels are grades already."""
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def words(text: pd.Series) -> pd.Series:
         return pd.Series([word_ids(t) for t in text])
 
     sample = fitting_rows(docs.select("doc_id", "text"), labels, label, fit_rows)
     rows = sample.select("_label", words("text").alias("words")).toPandas()
-    texts, marks = list(rows["words"]), rows["_label"].to_numpy(np.int64)
-    return SeverityModel.fit(texts, marks if graded else severity_grades(texts, (marks > 0).astype(float)))
+    marks, used = rows["_label"].to_numpy(np.int64), UsedWords.of(list(rows["words"]))
+    return SeverityModel.fit(used, marks if graded else severity_grades(used, (marks > 0).astype(float)))
 
 
 def severity(spark: SparkSession, model: SeverityModel) -> Column:

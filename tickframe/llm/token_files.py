@@ -38,7 +38,7 @@ _ID_FRAME, _TABLE_FRAME, _TABLE_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 _FOOTER = struct.Struct("<IBI")
 _BETWEEN = "\x01"
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 1_500_000
 
 
 class WordEncoder:

@@ -96,6 +96,9 @@ def add_ema(df: DataFrame, spans=(12, 26), value: str = "close", key: str = KEY,
             c = f"_ema_{part}{s}"
             carry[f"{c}_c"] = F.coalesce(
                 F.last(F.when(is_end, F.col(c)), ignorenulls=True).over(before), F.lit(0.0))
+        # After a gap of over a block, the average stays what it was at the last block with a value.
+        n, d = F.col(f"_ema_n{s}"), F.col(f"_ema_d{s}")
+        carry[f"_ema_o{s}"] = F.last(F.when(is_end & (d > 0), n / d), ignorenulls=True).over(before)
     df = df.withColumns(carry)
     out = {}
     for s in spans:
@@ -103,7 +106,7 @@ def add_ema(df: DataFrame, spans=(12, 26), value: str = "close", key: str = KEY,
         age = F.pow(F.lit(r), F.col("_ema_j") + 1)
         num = F.col(f"_ema_n{s}") + age * F.col(f"_ema_n{s}_c")
         den = F.col(f"_ema_d{s}") + age * F.col(f"_ema_d{s}_c")
-        out[f"{prefix}{s}"] = F.when(den > 0, C.finite(num / den))
+        out[f"{prefix}{s}"] = C.finite(F.when(den > 0, num / den).otherwise(F.col(f"_ema_o{s}")))
     df = df.withColumns(out)
     helper = [c for c in df.columns if c.startswith("_ema_")]
     return df.drop(*helper)

@@ -19,7 +19,12 @@ NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 def parse_feature_bodies(df: DataFrame, body: str = "body", k: int = 15) -> DataFrame:
     """Add ``features`` (``array<double>`` of length ``k``, NULL when invalid) and ``error``."""
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    # The parser stops after the first value.  Only a lone value is also valid both as the
+    # single item of a list and as the value of a key.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"b":'), F.col(body), F.lit("}")))
+    alone = keyed.isNotNull() & (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1)
+    parsed = df.withColumn("_v", F.when(alone, F.try_parse_json(F.col(body))))
     parsed = parsed.withColumns({
         "_kind": F.schema_of_variant("_v"),
         "_arr": F.try_variant_get("_v", "$.features", "array<variant>"),

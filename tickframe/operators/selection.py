@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.operators.positions import ordered_positions
 from tickframe.schema import FEATURES
 
 
@@ -22,22 +23,25 @@ def anova_f(train: DataFrame, features=FEATURES, label: str = "target") -> DataF
     """
     aggs = []
     for f in features:
-        aggs += [F.count(f).alias(f"{f}__n"), F.avg(f).alias(f"{f}__m"), F.var_pop(f).alias(f"{f}__v")]
+        aggs += [F.count(f).alias(f"{f}__n"), F.avg(f).alias(f"{f}__m"), F.var_pop(f).alias(f"{f}__v"),
+                 F.min(f).alias(f"{f}__lo"), F.max(f).alias(f"{f}__hi")]
     per_class = train.groupBy(label).agg(*aggs)
     long = per_class.select(label, F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.lit(i).alias("idx"), F.col(f"{f}__n").alias("n"),
-                 F.col(f"{f}__m").alias("m"), F.col(f"{f}__v").alias("v"))
+                 F.col(f"{f}__m").alias("m"), F.col(f"{f}__v").alias("v"),
+                 F.col(f"{f}__lo").alias("lo"), F.col(f"{f}__hi").alias("hi"))
         for i, f in enumerate(features)]))).where(F.col("n") > 0)
     w = Window.partitionBy("feature")
     long = long.withColumn("gm", F.sum(F.col("n") * F.col("m")).over(w) / F.sum("n").over(w))
     stats = long.groupBy("feature", "idx").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("c"),
         F.sum(F.col("n") * (F.col("m") - F.col("gm")) ** 2).alias("ssb"),
-        F.sum(F.col("n") * F.col("v")).alias("ssw"))
+        F.sum(F.col("n") * F.col("v")).alias("ssw"),
+        (F.min("lo") == F.max("hi")).alias("constant"), F.bool_and(F.col("lo") == F.col("hi")).alias("pure"))
     between = F.col("ssb") / (F.col("c") - 1)
     within = F.col("ssw") / (F.col("n") - F.col("c"))
-    score = (F.when((F.col("c") < 2) | ((F.col("ssb") == 0) & (F.col("ssw") == 0)), F.lit(None))
-             .when(F.col("ssw") == 0, F.lit(float("inf")))
+    score = (F.when((F.col("c") < 2) | F.col("constant"), F.lit(None))
+             .when(F.col("pure"), F.lit(float("inf")))
              .otherwise(between / within)).cast("double")
     names = train.sparkSession.createDataFrame(list(enumerate(features)), "idx int, feature string")
     return names.join(stats.select("feature", score.alias("f_score")), "feature", "left").select(
@@ -98,13 +102,12 @@ def walk_forward_folds(rows: DataFrame, n_splits: int = 5) -> DataFrame:
     With ``s = n div (n_splits + 1)``, fold ``i`` tests positions
     ``[n - (n_splits - i) s, n - (n_splits - 1 - i) s)`` and trains on every
     earlier position.  Returns ``fold, symbol, date, role`` (later rows absent).
-    Positions come from per-date counts and a distributed prefix, so no task
-    orders the whole table.
+    Positions come from a range exchange on both columns, so neither a task nor a
+    date has to hold more than its share of the rows.
     """
-    from tickframe.operators.prefix import stacked_position
-    n = rows.count()
+    pos = ordered_positions(rows.select("symbol", "date"), ["date", "symbol"], "_p")
+    n = pos.count()
     s = n // (n_splits + 1)
-    pos = stacked_position(rows.select("symbol", "date"), "date", "symbol", "_p")
     folds = pos.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))
     start = F.lit(n) - (F.lit(n_splits) - F.col("fold")) * F.lit(s)
     end = start + F.lit(s)

@@ -102,9 +102,9 @@ def holdout_split(spark: SparkSession, root: str, frac: float = TRAIN_FRACTION)
     return split_panel(spark, root, frac).select("symbol", "date", "split")
 
 
-def training_rows(spark: SparkSession, root: str, cap: int | None = 500_000,
+def training_rows(spark: SparkSession, root: str, cap: int | None = None,
                   seed: int = 42) -> DataFrame:
-    """Training-panel rows marked ``train``, capped to ``cap`` by a repeatable draw."""
+    """All training-panel rows marked ``train``, or ``cap`` of them by a repeatable draw."""
     train = split_panel(spark, root).where(F.col("split") == "train")
     return pn.cap_sample(train, cap, seed) if cap is not None else train
 

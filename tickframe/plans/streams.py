@@ -18,8 +18,13 @@ from tickframe.streaming import jobs
 
 
 def _source(spark: SparkSession, root: str, name: str, max_files_per_trigger=None) -> DataFrame:
+    """The table as a stream, whether it is one file or a folder of files.
+
+    A stream's plain path must be a folder; a pattern (here of one name) may match a file too.
+    """
     schema = tables.read_table(spark, root, name).schema
-    return jobs.read_stream(spark, root, schema, glob=f"{name}.parquet",
+    path = tables.table_path(root, name)
+    return jobs.read_stream(spark, f"{path[:-1]}[{path[-1]}]", schema,
                             max_files_per_trigger=max_files_per_trigger)
 
 

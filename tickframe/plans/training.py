@@ -27,7 +27,10 @@ PARALLEL_FITS = 4
 
 @dataclass
 class Setup:
-    """The split panel and everything fitted on its training rows."""
+    """The split panel and everything fitted on its training rows.
+
+    ``train`` is the bounded sample that classifiers fit on; all else uses every training row.
+    """
     split: DataFrame
     train: DataFrame
     test: DataFrame
@@ -37,17 +40,15 @@ class Setup:
 
 def prepare(spark: SparkSession, root: str, cap: int | None = TRAIN_CAP, seed: int = SEED,
             k: int = 15) -> Setup:
-    """Panel, split, capped training sample, selection on clipped features, scaling, weights."""
+    """Panel and split; selection, scaling and weights of all training rows; the sample to fit on."""
     split = freeze(pn.holdout_split(training_panel(spark, root)))
-    train = split.where(F.col("split") == "train")
-    if cap is not None:
-        train = pn.cap_sample(train, cap, seed)
-    train = freeze(train)
+    training = split.where(F.col("split") == "train")
+    train = freeze(pn.cap_sample(training, cap, seed)) if cap is not None else training
     test = split.where(F.col("split") == "test")
-    clipped = pn.with_clipped(train)
+    clipped = pn.with_clipped(training)
     names = sel.selected_names(sel.select_k_best(sel.anova_f(clipped), k))
     scaling = sel.scaling_stats(clipped, names)
-    weights = sel.class_weights(train)
+    weights = sel.class_weights(training)
     prep = mp.Preparation(tuple(names), scaling, weights)
     return Setup(split, train, test, prep, read_presets(tables.model_presets(spark, root)))
 
@@ -155,15 +156,16 @@ def walk_forward_scores(bench: Benchmark, n_splits: int = 5, workers: int = PARA
     spark = setup.train.sparkSession
     name = bench.best or setup.presets[0].preset
     preset = _preset(setup, name)
-    folds = freeze(sel.walk_forward_folds(setup.train, n_splits))
-    rows = setup.train.select("symbol", "date", "target", *setup.prep.features)
+    training = setup.split.where(F.col("split") == "train")
+    folds = freeze(sel.walk_forward_folds(training, n_splits))
+    rows = training.select("symbol", "date", "target", *setup.prep.features)
 
     def one(i: int):
         fold = folds.where(F.col("fold") == i)
         tr = rows.join(fold.where(F.col("role") == "train").select("symbol", "date"), ["symbol", "date"])
         te = rows.join(fold.where(F.col("role") == "test").select("symbol", "date"), ["symbol", "date"])
         prep = mp.Preparation(setup.prep.features, setup.prep.scaling, sel.class_weights(tr))
-        model = mp.fit_preset(tr, preset, prep)
+        model = mp.fit_preset(pn.cap_sample(tr, TRAIN_CAP, SEED), preset, prep)
         scored = mp.predict(model, te, keep=("symbol", "date", "target"))
         acc = scored.agg(ev.accuracy()).collect()[0][0]
         return i, float(acc) if acc is not None else None

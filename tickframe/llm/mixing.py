@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.positions import in_order
+from tickframe.operators.positions import in_order
 from tickframe.session import freeze
 from tickframe.sources.tables import read_table
 

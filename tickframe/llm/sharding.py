@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.positions import in_order
+from tickframe.operators.positions import in_order
 from tickframe.session import scratch_path
 from tickframe.sources.tables import read_table
 

@@ -19,16 +19,18 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from tickframe.sources.tables import read_table
 
 SPACE = "▁"
 _LETTER = "[a-zA-ZÀ-ÿ]"
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}\\n\\t.,]*{_LETTER}(?=[.,])|{SPACE}*[^{SPACE}\\n\\t]+|{SPACE}+|[\\n\\t]")
+_PIECES = (StructType().add("ids", ArrayType(IntegerType())).add("n_pieces", IntegerType())
+           .add("restored", BooleanType()))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_UNITS, _MEMO_BITS = 300_000, 20
 
@@ -189,7 +191,7 @@ class PieceModel:
         return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Piece ids of each text.  Units seen before come from a bounded store."""
+        """Piece ids of each text; a null text has none.  Units seen before come from a bounded store."""
         cut = [_UNIT.findall(self.library.normalize(t) if t else "") for t in texts]
         if len(self.units) > _CACHED_UNITS:
             self.units.clear()
@@ -226,21 +228,26 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     with open(model_file, "rb") as file:
         data = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("struct<ids:array<int>,restored:boolean>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kept = docs.drop("ids", "n_pieces", "restored")
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _loaded(data.value)
-        for text in batches:
-            texts = ["" if t is None else t for t in text]
-            ids = [x for at in range(0, len(texts), 500) for x in model.encode(texts[at:at + 500])]
-            yield pd.DataFrame({"ids": ids, "restored": [model.decode(i) == t for i, t in zip(ids, texts)]})
-
-    found = docs.withColumn("_pieces", pieces("text"))
-    known = F.col("text").isNotNull()
-    return found.withColumns({
-        "ids": F.when(known, F.col("_pieces.ids")),
-        "n_pieces": F.when(known, F.size("_pieces.ids")),
-        "restored": F.when(known, F.col("_pieces.restored")),
-    }).drop("_pieces")
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = part.column("text").to_pylist()
+                ids = model.encode(texts)
+                missing = np.array([t is None for t in texts])
+                ends = np.cumsum([0, *map(len, ids)])
+                found = [
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32(), mask=np.append(missing, False)), np.concatenate(ids)),
+                    pa.array(np.diff(ends), pa.int32(), mask=missing),
+                    pa.array([t is None or model.decode(i) == t for i, t in zip(ids, texts)], mask=missing),
+                ]
+                yield pa.RecordBatch.from_arrays([*part.columns, *found], [*part.schema.names, "ids", "n_pieces", "restored"])
+
+    schema = StructType([*kept.schema.fields, *_PIECES.fields])
+    return kept.mapInArrow(pieces, schema)
 
 
 def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +20,9 @@ def fitting_rows(docs: DataFrame, labels: DataFrame, label: str, most: int) -> D
     if share < 1:
         marked = marked.filter(F.pmod(F.xxhash64("_labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
     return docs.join(marked, F.col("doc_id") == F.col("_labelled")).drop("_labelled")
+
+
+def flat_lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """A column of lists as one flat array and the length of each list."""
+    lists = column.combine_chunks()
+    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)

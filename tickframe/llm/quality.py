@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.labelled import fitting_rows
+from tickframe.llm.labelled import fitting_rows, flat_lists
 from tickframe.sources.tables import read_table
 
 WORD_SLOTS = 1 << 16
@@ -143,10 +143,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
         return pd.DataFrame({"numbers": [a for a, _ in rows], "values": [b for _, b in rows]})
 
     sample = fitting_rows(docs.select("doc_id", "text", *metadata), labels.filter(~held_out()), label, fit_rows)
-    rows = sample.select("_label", features("text", *metadata).alias("f")).select("_label", "f.*").toPandas()
+    rows = sample.select("_label", features("text", *metadata).alias("f")).select("_label", "f.*").toArrow()
+    (numbers, lengths), (values, _) = flat_lists(rows["numbers"]), flat_lists(rows["values"])
+    cuts = np.cumsum(lengths)[:-1]
+    documents = list(zip(np.split(numbers, cuts), np.split(values, cuts))) if len(lengths) else []
     size = WORD_SLOTS + _SHARES * (STEPS + 1) + 66 * len(metadata)
-    return FactorisationMachine.fit(list(zip(rows["numbers"], rows["values"])),
-                                    rows["_label"].to_numpy(np.float32), size)
+    return FactorisationMachine.fit(documents, rows["_label"].to_numpy().astype(np.float32), size)
 
 
 def quality_score(spark: SparkSession, model: FactorisationMachine, metadata: tuple[str, ...] = METADATA) -> Column:

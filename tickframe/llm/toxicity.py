@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.labelled import fitting_rows
+from tickframe.llm.labelled import fitting_rows, flat_lists
 from tickframe.sources.tables import read_table
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -37,10 +37,9 @@ class UsedWords(NamedTuple):
     words: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[np.ndarray], least: int = 5) -> UsedWords:
-        """Words that at least ``least`` texts use.  Most others go by a rough count, before the costly sort."""
-        flat = np.concatenate([np.array([], np.int32), *texts])
-        rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
+    def of(cls, flat: np.ndarray, lengths: np.ndarray, least: int = 5) -> UsedWords:
+        """Words that at least ``least`` texts use, from the word ids of all texts end to end.  Most others go by a rough count, before the costly sort."""
+        rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         slots = flat.view(np.uint32) >> 10
         usual = np.bincount(slots, minlength=1)[slots] >= least
         ids, at, seen = np.unique(flat[usual], return_inverse=True, return_counts=True)
@@ -135,8 +134,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", grade
         return pd.Series([word_ids(t) for t in text])
 
     sample = fitting_rows(docs.select("doc_id", "text"), labels, label, fit_rows)
-    rows = sample.select("_label", words("text").alias("words")).toPandas()
-    marks, used = rows["_label"].to_numpy(np.int64), UsedWords.of(list(rows["words"]))
+    rows = sample.select("_label", words("text").alias("words")).toArrow()
+    marks, used = rows["_label"].to_numpy().astype(np.int64), UsedWords.of(*flat_lists(rows["words"]))
     return SeverityModel.fit(used, marks if graded else severity_grades(used, (marks > 0).astype(float)))
 
 

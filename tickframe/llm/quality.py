@@ -104,7 +104,7 @@ class FactorisationMachine:
         rng = np.random.default_rng(seed)
         model = cls(float(np.log(share / (1 - share))), np.zeros(size, np.float32),
                     rng.normal(0, 0.05, (size, factors)).astype(np.float32))
-        if labels.min(initial=1) == labels.max(initial=0):
+        if labels.min(initial=1) >= labels.max(initial=0):
             model.vectors[:] = 0
             return model
         mean, square, step = np.zeros((size, factors + 1), np.float32), np.zeros((size, factors + 1), np.float32), 0

@@ -10,7 +10,6 @@ what stays the same before and after is the template's.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Callable
 
@@ -51,7 +50,12 @@ def read_turns(formatted: str) -> list[Turn]:
 
 
 def _shared(a: str, b: str) -> int:
-    return len(os.path.commonprefix([a, b]))
+    """Length of the common start, found by halving: whole slices compare faster than characters."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
 
 
 def render(template: Template, turns: list[Turn], trained: str = "assistant") -> tuple[str, list[tuple[int, int]], bool]:

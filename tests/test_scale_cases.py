@@ -22,6 +22,13 @@ def test_text_after_the_body_is_malformed(spark, tail):
     assert [r.error is None for r in rows.collect()] == [True, True, False]
 
 
+def test_repeated_keys_of_a_body(spark):
+    # Made-up bodies for the test.
+    bodies = ['{"x": 1, "x": 2, ' + GOOD[1:], '{"features": 3, ' + GOOD[1:], GOOD[:-1] + ', "features": 3}', GOOD.replace('"', "'")]
+    rows = parse_feature_bodies(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    assert [r.error is None for r in rows.collect()] == [True, True, False, False]
+
+
 def test_constant_column_has_no_score(spark):
     rows = spark.range(100).select((F.col("id") % 3 == 0).cast("int").alias("target"), F.lit(0.1).alias("flat"),
                                    F.col("id").cast("double").alias("real"))

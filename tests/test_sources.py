@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickframe.operators.linear import LinearModel, LinearTerm
+from tickframe.plans.files import write_bars
 from tickframe.plans.scoring import score_requests_frame
 from tickframe.sources import price_lines as pl
 from tickframe.sources import quotes as q
@@ -40,6 +41,17 @@ def test_csv_files_load_by_header_name(spark):
     assert pl.count_price_files(lines).collect()[0][0] == 3
 
 
+def test_price_files_become_a_bars_table_and_a_quarantine(spark, tmp_path):
+    root = tempfile.mkdtemp(prefix="run-")
+    _write(root, "aa.us.txt", '"Date",Note,Open,High,Low,Close,Volume\n2020-01-01,"a, ""b""",1,2,"1",1.5,10\n')
+    _write(root, "bb.us.txt", 'Date,Open,High,Low,Close,Volume\n2020-01-01,1,1,1,"1,024.50",10\n')
+    bars, rejects = str(tmp_path / "bars"), str(tmp_path / "rejects")
+    write_bars(pl.lines_from_csv(spark, root), bars, rejects)
+    rows = spark.read.parquet(bars).select("symbol", "open", "high", "low", "close", "volume").collect()
+    assert [tuple(r) for r in rows] == [("aa", 1.0, 2.0, 1.0, 1.5, 10)]
+    assert [(r.file_path, r.reason) for r in spark.read.parquet(rejects).collect()] == [("bb.us.txt", "bad_number")]
+
+
 def test_bad_files_are_rejected_with_their_reason(spark):
     root = tempfile.mkdtemp(prefix="run-")
     good = "Date,Open,High,Low,Close,Volume\n2020-01-01,1,1,1,1,10\n2020-01-02,2,2,2,2,20\n"

@@ -28,8 +28,8 @@ def strategy_returns(scored: DataFrame, timing: str = "same_bar") -> DataFrame:
     """Add ``strategy_ret = prediction * ret``.
 
     ``same_bar`` multiplies a call about ``t -> t+1`` by the return of
-    ``t-1 -> t`` (the return that is also an input feature), which is how the
-    original training report scores its signals and therefore looks ahead.
+    ``t-1 -> t`` (the return that is also an input feature), as the strategy
+    page does; it therefore looks ahead.
     ``next_bar`` expects a ``next_ret`` column (the following bar's return)
     and uses it instead.
     """

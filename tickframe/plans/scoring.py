@@ -254,10 +254,12 @@ FROM (SELECT unnest(%s) AS feature, unnest(range(18)) AS idx) f
 LEFT JOIN (SELECT DISTINCT feature, position FROM model_params WHERE model_id = 1) mp ON f.feature = mp.feature""" % (
     "[" + ", ".join(f"'{f}'" for f in oracle.FEATURES) + "]")
 
-STRATEGY_PAGE_SQL = "WITH " + oracle.PANEL_CTES + f""",
+STRATEGY_CALL_CTES = "WITH " + oracle.PANEL_CTES + f""",
 scored AS (
   {_scored_sql("dash", False)}
-),
+)"""
+
+STRATEGY_PAGE_SQL = STRATEGY_CALL_CTES + """,
 eq AS (
   SELECT prediction * ret AS r, row_number() OVER (ORDER BY symbol, date) AS step
   FROM scored WHERE model_id = 1

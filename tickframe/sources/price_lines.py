@@ -253,6 +253,13 @@ def union_series(lines: DataFrame) -> DataFrame:
     return accepted_lines(annotate_lines(lines)).drop("needs_open_int")
 
 
+def _csv_fields(line: str) -> Column:
+    """The fields of a CSV line; commas within double quotes don't separate, and the quotes go."""
+    quoted = F.transform(F.split(line, ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1), lambda f: F.replace(
+        F.regexp_replace(f, '^"(.*)"$', "$1"), F.lit('""'), F.lit('"')))
+    return F.when(F.contains(F.col(line), F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
+
+
 def lines_from_csv(spark, root: str, glob: str = "*.txt") -> DataFrame:
     """Read price files under ``root`` (any depth) into the lines layout.
 
@@ -260,7 +267,8 @@ def lines_from_csv(spark, root: str, glob: str = "*.txt") -> DataFrame:
     read whole as text and its fields are bound by the names in its own first
     line; files with different column orders therefore stay correct.  A price
     file holds at most one line per trading day, so a whole file is small.
-    ``file_path`` is the path relative to ``root``; blank lines are skipped.
+    ``file_path`` is the path relative to ``root``; blank lines are skipped.  Fields may be
+    quoted, but a line break always ends a line.
     """
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
            .text(root, wholetext=True)
@@ -270,15 +278,14 @@ def lines_from_csv(spark, root: str, glob: str = "*.txt") -> DataFrame:
     rel = F.regexp_replace(F.regexp_replace("abs_path", "^file:", ""), "^" + re.escape(prefix), "")
     texts = raw.select(rel.alias("file_path"),
                        F.split(F.regexp_replace("value", "\r", ""), "\n").alias("rows"))
-    texts = texts.select("file_path", F.col("rows")[0].alias("header"),
+    texts = texts.withColumn("header", F.col("rows")[0]).withColumn("names", _csv_fields("header"))
+    texts = texts.select("file_path", F.array_join("names", ",").alias("header"), "names",
                          F.posexplode(F.slice("rows", 2, 1 << 30)).alias("pos", "value"))
-    body = texts.where(F.col("value") != "")
-    names = F.split("header", ",")
-    fields = F.split("value", ",", -1)
+    body = texts.where(F.col("value") != "").withColumn("fields", _csv_fields("value"))
 
     def field(name: str) -> Column:
-        pos = F.array_position(names, F.lit(name))
-        return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
+        pos = F.array_position("names", F.lit(name))
+        return F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))
 
     return body.select(
         "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "header",

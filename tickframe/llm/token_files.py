@@ -14,6 +14,7 @@ are listed in the manifest, so repeated tasks leave no double documents.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from tickframe.session import scratch_path, shuffle_partitions
 from tickframe.sources.tables import read_table
@@ -37,43 +39,64 @@ NO_ID = -(1 << 63)  # stands for a missing doc_id in a file
 _ID_FRAME, _TABLE_FRAME, _TABLE_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 _FOOTER = struct.Struct("<IBI")
-_BETWEEN = "\x01"
+# Latin letters in UTF-8, and marks that form one run of their own behind a letter.
+_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+").match
+_MARKS = re.compile(rb"[!\"#$%&()*+,\-./:;=?@\[\]^_`{}~]+").fullmatch
 _CACHED_WORDS = 1_500_000
 
 
 class WordEncoder:
     """Encode texts word by word with a tokenizer that never looks across white space.
 
-    Each distinct word is given to the tokenizer once, many at a time.
+    Each distinct word is given to the tokenizer once.  Most are Latin letters with some
+    punctuation behind: the letters go to the tokenizer's model many at a time, as nothing in
+    them needs normalising or cutting, and the pieces that end a word tell them apart.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.between = self._ids(_BETWEEN)
-        self.marks = {m: self._packed(m) for m in (b".", b",")}
+        self.tokenizer, self.letters = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        pieces = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(pieces.values()) + 1, bool)
+        self.ends[[number for piece, number in pieces.items() if piece.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, word: bytes) -> bytes:
+        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
-    def _packed(self, word: bytes) -> bytes:
-        return np.array(self._ids(word.decode("utf-8", "replace")), "<u4").tobytes()
-
-    def _learn(self, words: set[bytes]) -> None:
-        bare = {w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() else w for w in words} - self.words.keys()
-        plain = [w for w in bare if b"\x01" not in w]
-        for at in range(0, len(plain), 5000):
-            part = plain[at:at + 5000]
-            ids = np.array(self._ids(f" {_BETWEEN} ".join(w.decode("utf-8", "replace") for w in part)), "<u4")
-            ends = np.append(np.flatnonzero(ids == self.between[0]), len(ids)) * 4
+    def _learn_letters(self, words: list[bytes]) -> None:
+        for at in range(0, len(words), 5000):
+            part = words[at:at + 5000]
+            text = b" ".join(part).decode().lower()
+            ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             flat, start = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist()):
+            for word, end in zip(part, ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist(), strict=True):
                 self.words[word] = flat[start:end]
-                start = end + 4
-        for word in bare.difference(plain):
-            self.words[word] = self._packed(word)
-        for word in words - self.words.keys():
-            self.words[word] = self.words[word[:-1]] + self.marks[word[-1:]]
+                start = end
+
+    def _learn(self, words: set[bytes]) -> None:
+        letters, marked = set(), {}
+        for word in words:
+            found = _LETTERS(word)
+            if not found:
+                self.words[word] = self._ids(word)
+                continue
+            end = found.end()
+            if end == len(word):
+                letters.add(word)
+            elif _MARKS(word, end):
+                letters.add(word[:end])
+                marked[word] = end
+            else:
+                self.words[word] = self._ids(word)
+        self._learn_letters(list(letters - self.words.keys()))
+        for word, end in marked.items():
+            marks = word[end:]
+            if marks not in self.words:
+                self.words[marks] = self._ids(marks)
+            self.words[word] = self.words[word[:end]] + self.words[marks]
 
     @staticmethod
     def _cut(text: bytes) -> list[bytes]:

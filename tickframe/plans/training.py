@@ -13,8 +13,10 @@ from tickframe.ml import pipeline as mp
 from tickframe.ml.presets import Preset, read_presets
 from tickframe.operators import backtest as bt
 from tickframe.operators import evaluation as ev
+from tickframe.operators import indicators as ind
 from tickframe.operators import panel as pn
 from tickframe.operators import selection as sel
+from tickframe.plans.features import bars
 from tickframe.plans.panel import training_panel
 from tickframe.session import freeze, scratch_path
 from tickframe.sources import tables
@@ -45,12 +47,14 @@ def prepare(spark: SparkSession, root: str, cap: int | None = TRAIN_CAP, seed: i
     training = split.where(F.col("split") == "train")
     train = freeze(pn.cap_sample(training, cap, seed)) if cap is not None else training
     test = split.where(F.col("split") == "test")
+    return Setup(split, train, test, preparation(training, k), read_presets(tables.model_presets(spark, root)))
+
+
+def preparation(training: DataFrame, k: int = 15) -> mp.Preparation:
+    """The ``k`` best features, their scaling and the class weights, from all rows given."""
     clipped = pn.with_clipped(training)
     names = sel.selected_names(sel.select_k_best(sel.anova_f(clipped), k))
-    scaling = sel.scaling_stats(clipped, names)
-    weights = sel.class_weights(training)
-    prep = mp.Preparation(tuple(names), scaling, weights)
-    return Setup(split, train, test, prep, read_presets(tables.model_presets(spark, root)))
+    return mp.Preparation(tuple(names), sel.scaling_stats(clipped, names), sel.class_weights(training))
 
 
 def _preset(setup: Setup, name: str) -> Preset:
@@ -182,6 +186,42 @@ def walk_forward_score(spark: SparkSession, root: str) -> DataFrame:
     return walk_forward_scores(run_benchmark(spark, root))
 
 
+def walk_forward_backtest(spark: SparkSession, root: str, preset: str = "logistic_regression", n_splits: int = 5,
+                          summary_path: str | None = None) -> DataFrame:
+    """Calls on each expanding time fold by a model that knew only earlier labels, and what they earn.
+
+    A fold's model, with its selection and scaling, is fitted on the rows whose next bar was out by
+    the fold's first day.  A call earns the return of the next bar.  Total return, Sharpe ratio and
+    drawdown go to ``summary_path``, or a fresh folder under the checkpoint folder.
+    """
+    chosen = next(p for p in read_presets(tables.model_presets(spark, root)) if p.preset == preset)
+    series = ind.series_window()
+    following = bars(spark, root).select(
+        "symbol", "date", F.lead("date").over(series).alias("next_date"),
+        (F.try_divide(F.lead("close").over(series), F.col("close")) - 1).alias("next_ret"))
+    panel = freeze(training_panel(spark, root).join(following, ["symbol", "date"]))
+    tested = freeze(sel.walk_forward_folds(panel, n_splits).where("role = 'test'").drop("role"))
+    starts = {r["fold"]: r["first"] for r in tested.groupBy("fold").agg(F.min("date").alias("first")).collect()}
+
+    def calls(fold: int) -> DataFrame:
+        known = panel.where(F.col("next_date") <= F.lit(starts[fold]))
+        rows = panel.join(tested.where(F.col("fold") == fold), ["symbol", "date"])
+        if known.select("target").distinct().count() < 2:  # nothing to learn yet: stay out
+            return rows.select("fold", "symbol", "date", "next_ret", F.lit(0).alias("prediction"))
+        model = mp.fit_preset(pn.cap_sample(known, TRAIN_CAP, SEED), chosen, preparation(known))
+        return mp.predict(model, rows, keep=("fold", "symbol", "date", "next_ret"))
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        parts = list(pool.map(calls, sorted(starts)))
+    found = parts[0] if parts else tested.join(panel, ["symbol", "date"]).withColumn("prediction", F.lit(0))
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    earned = F.coalesce(F.col("prediction") * F.col("next_ret"), F.lit(0.0))
+    found = freeze(found.select("fold", "symbol", "date", "prediction", "next_ret", earned.alias("strategy_ret")))
+    bt.full_summary(found).write.parquet(summary_path or scratch_path(spark, "walk_forward_summary"))
+    return found
+
+
 def model_importance(spark: SparkSession, root: str) -> DataFrame:
     """The best preset's own feature importances, largest first (empty for linear and neural)."""
     bench = run_benchmark(spark, root)

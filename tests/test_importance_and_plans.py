@@ -54,7 +54,10 @@ def test_feature_panel_shuffles_lines_once_and_runs_no_python(spark, small):
     lines_side, verdict_side = plan.split("BroadcastExchange", 1)
     assert lines_side.count("Exchange") == 1
     assert lines_side.count("Exchange hashpartitioning(symbol") == 1
-    assert "HashAggregate" in verdict_side
+    # Lines are combined before they leave their task, and no exchange is keyed by their dates.
+    assert "partial_bitmap_construct_agg" in verdict_side
+    exchanges = [line for line in verdict_side.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("date" in line for line in exchanges)
     assert "Python" not in plan and "ArrowEval" not in plan
 
 

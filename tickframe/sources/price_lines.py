@@ -133,19 +133,22 @@ def file_verdicts(typed: DataFrame) -> DataFrame:
     of lines, or a ticker with thousands of copies of its file, costs one
     partial-aggregate row per task rather than one oversized task.
     """
-    # Level 1 per (file, date): a date on two lines of one file repeats;
-    # NULL dates never count as repeats.  Level 2 folds the dates of a file.
-    # A file's header is the same on all its lines, so the column check runs
-    # once per file, after the aggregation.
-    per_date = typed.groupBy("file_path", "symbol", "header", "date_value").agg(
-        F.count(F.lit(1)).alias("_n"),
+    # A date on two lines of one file repeats; NULL dates never count as repeats.  A bitmap
+    # of 32,768 days marks the dates seen, so a file needs one or two rows per task.
+    # A file's header is the same on all its lines; the column check runs once per file.
+    day = F.unix_date("date_value")
+    per_span = typed.groupBy("file_path", "symbol", F.bitmap_bucket_number(day).alias("_span")).agg(
+        F.any_value("header").alias("header"),
+        F.count("date_value").alias("_dated"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(day))).alias("_days"),
         F.bool_or("bad_number_line").alias("_num"),
         F.bool_or("bad_date_line").alias("_date"),
     )
-    per_file = per_date.groupBy("file_path", "symbol", "header").agg(
+    per_file = per_span.groupBy("file_path", "symbol").agg(
+        F.any_value("header").alias("header"),
         F.bool_or("_num").alias("bad_number"),
         F.bool_or("_date").alias("bad_date"),
-        F.bool_or(F.col("date_value").isNotNull() & (F.col("_n") > 1)).alias("dup_date"),
+        F.bool_or(F.col("_dated") > F.col("_days")).alias("dup_date"),
     )
     early = (F.when(~F.col("has_columns"), F.lit("missing_column"))
              .when(F.col("bad_number"), F.lit("bad_number"))

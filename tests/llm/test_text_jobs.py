@@ -116,6 +116,18 @@ def test_token_files_hold_every_document_in_order(spark, docs, tmp_path):
     assert [r.start for r in found] == np.cumsum([0, *(len(i) for _, i in want)])[:-1].tolist()
 
 
+def test_word_encoder_equals_the_library():
+    """Made up: strings of letters, marks, accents and control strings in any order."""
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        definition = file.read()
+    parts = ["the", "B", "é", "É", "ß", "×", "'s", "1", ".", ",", "!", "-", "|>", "<|endoftext|>", "e\u0301", "\u0301", "日本",
+             "Σ", "İ", "ª", "\x1c", "\x85", "\u00a0", " ", "\n", "ﬁ", "\x00", "\u0338", "="]
+    rng, library = random.Random(1), Tokenizer.from_str(definition)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
+    found = token_files.WordEncoder(definition).encode(texts)
+    assert all(np.frombuffer(f, "<u4").tolist() == library.encode(t, add_special_tokens=False).ids for f, t in zip(found, texts))
+
+
 @pytest.mark.parametrize("dimensions, bits", [(2, 4), (3, 3), (4, 2)])
 def test_curve_visits_each_cell_once_in_single_steps(dimensions, bits):
     cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * dimensions), -1).reshape(-1, dimensions)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tickframe.llm import links, near_vectors, nearest
@@ -54,6 +55,20 @@ def test_neighbours_reach_their_recall(vectors):
     assert hits >= 0.9 * total
 
 
+@pytest.mark.parametrize("lengths", ["one long", "spread"])
+def test_neighbours_of_unequal_lengths_reach_their_recall(spark, lengths):
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(10_000, 64))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    rows *= np.where(np.arange(10_000) == 7, 10.0, 1.0)[:, None] if lengths == "one long" else rng.lognormal(0, 0.6, (10_000, 1))
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(10_000), "embedding": rows.tolist()}))
+    found = nearest.nearest_neighbours(table, table.filter("vec_id % 100 = 0")).toPandas().groupby("query_id")["vec_id"].agg(set)
+    scores = rows[::100] @ rows.T
+    scores[np.arange(100), np.arange(0, 10_000, 100)] = -np.inf
+    hits = sum(len(found[100 * i] & set(best)) for i, best in enumerate(np.argsort(-scores, 1)[:, :20].tolist()))
+    assert hits >= 0.9 * 2000, hits
+
+
 def test_few_vectors_and_none(vectors):
     few = vectors[1].filter("vec_id < 5")
     assert nearest.nearest_neighbours(few, few.filter("vec_id = 0")).count() == 4

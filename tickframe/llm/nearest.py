@@ -2,13 +2,17 @@
 
 Every vector is filed once per table under its nearest signed axis; a query looks under its
 ``probes`` nearest axes of each table and ranks whom it meets by exact inner product.  The
-hash sees directions only, so vectors first get one more component that brings all to the
-longest one's length: the largest inner product is then the smallest angle.
+hash sees directions only, so vectors are filed by bands of similar length and get one more
+component that brings all of a band to its upper length: the largest inner product is then
+the smallest angle.  A query looks in every band.  Bands with few vectors are not hashed but
+compared in full.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,21 +26,27 @@ from tickframe.sources.tables import read_table
 
 TABLES, PROBES = 12, 20
 NEIGHBOURS = 20
+#: Upper over lower length of a band.
+BAND = 1.2
+_AXIS_BITS = 40  # a bucket number keeps the axis in these low bits, the band above them
 
 
-def _axes_udf(longest: float, tables: int, probes: int, query: bool):
-    """Buckets of vectors as numbers that differ between tables; null for unusable vectors."""
+def _axes_udf(tables: int, probes: int):
+    """Axes of vectors as numbers that differ between tables; null for unusable vectors.
+
+    ``share`` is a vector's length over the one it is raised to; without it there are no axes.
+    """
     @F.pandas_udf("array<bigint>")
-    def axes(vector: pd.Series) -> pd.Series:
+    def axes(vector: pd.Series, share: pd.Series) -> pd.Series:
         out = pd.Series([None] * len(vector), dtype=object)
-        lengths = vector.map(lambda v: len(v) if usable(v) else 0)
-        for length in lengths[lengths > 0].unique():
+        lengths = np.array([len(v) if s > 0 and usable(v) else 0 for v, s in zip(vector, share)], int)
+        for length in np.unique(lengths[lengths > 0]):
             at = np.flatnonzero(lengths == length)
             rows = np.stack([np.asarray(vector.iloc[i], float) for i in at])
-            squares = (rows * rows).sum(1)
-            extra = np.zeros(len(rows)) if query else np.sqrt(np.maximum(0, longest ** 2 - squares))
-            rows = np.column_stack([rows, extra]) / np.sqrt(squares + extra ** 2)[:, None]
-            found = np.column_stack([nearest_axes(rows, t, probes if query else 1) + t * 8 * int(length + 1) for t in range(tables)])
+            rows /= np.abs(rows).max(1)[:, None]
+            part = np.minimum(1, share.to_numpy(float)[at])
+            rows = np.column_stack([rows * (part / np.linalg.norm(rows, axis=1))[:, None], np.sqrt(1 - part ** 2)])
+            found = np.column_stack([nearest_axes(rows, t, probes) + t * 8 * int(length + 1) for t in range(tables)])
             for i, numbers in zip(at, found):
                 out.iloc[i] = numbers
         return out
@@ -44,6 +54,15 @@ def _axes_udf(longest: float, tables: int, probes: int, query: bool):
     return axes
 
 
+def _in_full(held: DataFrame, asking: DataFrame, count: int) -> DataFrame:
+    """``count`` vectors dealt to blocks, and every query in each block.  Block numbers are negative."""
+    blocks = count // CELL_ROWS + 1
+    block = {False: -1 - F.pmod(F.xxhash64("id"), F.lit(blocks)), True: F.explode(F.sequence(F.lit(-blocks), F.lit(-1)))}
+    filed = [table.select("id", "vector", F.lit(asks).alias("asks"), block[asks].alias("bucket"))
+             for table, asks in ((held, False), (asking, True))]
+    return filed[0].union(filed[1])
+
+
 def _ranked(filed: DataFrame, neighbours: int) -> DataFrame:
     """Each query's best among the vectors in its buckets: ``query_id, rank, vec_id, score``.
 
@@ -101,32 +120,45 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     zero or have null or infinite components take no part; all others must have one length.
     Queries that met fewer than ``neighbours`` vectors are compared with all of them.
     """
-    spark = vectors.sparkSession
-
     @F.pandas_udf("double")
     def length(vector: pd.Series) -> pd.Series:
-        return pd.Series([float(np.linalg.norm(np.asarray(v, float))) if usable(v) else None for v in vector], dtype="float64")
-
-    fine = vectors.filter("vec_id is not null").select("vec_id", "embedding", length("embedding").alias("_length"))
-    count, longest = fine.agg(F.count("_length"), F.max("_length")).first()
-    filed = [table.filter("vec_id is not null").select(
-        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), F.lit(query).alias("asks"),
-        F.explode(_axes_udf(longest or 1.0, tables, probes, query)("embedding")).alias("bucket"))
-        for table, query in ((vectors, False), (queries, True))]
-    found = freeze(_ranked(filed[0].union(filed[1]), neighbours))
-    asking = queries.filter("vec_id is not null").filter(length("embedding").isNotNull())
+        rows = [np.asarray(v, float) if usable(v) else None for v in vector]
+        tops = [None if v is None else np.abs(v).max() for v in rows]
+        return pd.Series([None if v is None else float(top * np.linalg.norm(v / top)) for v, top in zip(rows, tops)], dtype="float64")
+
+    held, asking = (table.filter("vec_id is not null").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), length("embedding").alias("_length"))
+        for table in (vectors, queries))
+    longest = held.agg(F.max("_length")).first()[0] or 1.0
+    depth = (F.ln(F.lit(longest)) - F.ln("_length")) / math.log(BAND)
+    held = held.withColumn("_depth", depth).withColumn("_band", F.floor("_depth"))
+    # One row per band: even the longest and shortest doubles are a few thousand bands apart.
+    sizes = {r["_band"]: r["count"] for r in held.filter("_band is not null").groupBy("_band").count().collect()}
+    count = sum(sizes.values())
+    hashed = [band for band, size in sizes.items() if size > CELL_ROWS]
+    in_hashed = F.col("_band").isin(hashed)
+    fine, asked = held.filter("_band is not null"), asking.filter("_length is not null").select("id", "vector")
+    filed = []
+    if hashed:
+        share = F.when(in_hashed, F.pow(F.lit(BAND), F.col("_band") - F.col("_depth")))
+        own = held.select("id", "vector", "_band", F.explode(_axes_udf(tables, 1)("vector", share)).alias("_axis"))
+        looks = (asking.select("id", "vector", F.explode(_axes_udf(tables, probes)("vector", F.lit(1.0))).alias("_axis"))
+                 .withColumn("_band", F.explode(F.array(*map(F.lit, hashed)))))
+        place = F.shiftleft(F.col("_band"), _AXIS_BITS) + F.col("_axis")
+        filed = [table.select("id", "vector", F.lit(asks).alias("asks"), place.alias("bucket"))
+                 for table, asks in ((own, False), (looks, True))]
+    if len(hashed) < len(sizes) or not sizes:
+        few = count - sum(sizes[band] for band in hashed)
+        filed.append(_in_full(fine.filter(~in_hashed), asked, few))
+    found = freeze(_ranked(reduce(DataFrame.union, filed), neighbours))
+    if not hashed:
+        return found
     full = found.groupBy("query_id").agg(F.count("*").alias("n")).filter(F.col("n") >= min(neighbours, count - 1))
-    short = freeze(asking.join(full, F.col("vec_id") == F.col("query_id"), "left_anti").select("vec_id", "embedding"))
+    short = freeze(asked.join(full, F.col("id") == F.col("query_id"), "left_anti"))
     if short.isEmpty():
         return found
-    blocks = count // CELL_ROWS + 1
-    held = fine.filter("_length is not null").select(
-        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), F.lit(False).alias("asks"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("bigint").alias("bucket"))
-    asked = short.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), F.lit(True).alias("asks"),
-                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("bigint").alias("bucket"))
-    rest = _ranked(held.union(asked), neighbours)
-    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").select(*rest.columns).union(rest)
+    rest = _ranked(_in_full(fine, short, count), neighbours)
+    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").select(*rest.columns).union(rest)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,6 +94,15 @@ def test_mix_meets_its_targets(spark):
     assert total[0] == pytest.approx(1.5 * total[1])
 
 
+@pytest.mark.parametrize("ids", ["twice", "none"])
+def test_mixed_rows_meet_their_targets_without_unique_ids(spark, ids):
+    rows = [(i // 2 if ids == "twice" else None, "w " * (1 + i // 2 % 50), "en", "abc"[min(i // 2 % 20, 2)], 1, "x") for i in range(4000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    targets = {r.source: r.target for r in mixing.mix_copies(docs).select("source", "target").distinct().collect()}
+    taken = dict(mixing.mix_documents(docs).groupBy("source").agg(F.sum(F.regexp_count("text", F.lit("w")))).collect())
+    assert taken == {source: pytest.approx(target, abs=100) for source, target in targets.items()}
+
+
 def test_mix_takes_odd_rows(spark, docs):
     assert mixing.mix_copies(docs).count() == len(ODD)
     assert mixing.mix_documents(docs).columns == docs.columns

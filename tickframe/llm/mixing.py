@@ -14,11 +14,11 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.positions import in_order
-from tickframe.session import freeze
+from tickframe.session import freeze, scratch_path
 from tickframe.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -68,10 +68,20 @@ def mix_copies(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGH
     taken.  Documents without a source form a source of their own, the last.  Repeated rows
     are documents of their own.  An empty table gives an empty result.
     """
+    return _with_copies(freeze(_placed(docs, seed)), seed, weights, total_share, most).select(
+        "doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def _placed(docs: DataFrame, seed: int, *carried: Column) -> DataFrame:
+    """``doc_id, source, size`` of all documents in the order of the running total, and what is ``carried``."""
     tie = F.xxhash64(F.lit(seed), F.col("doc_id"))
     sized = docs.select("doc_id", "source",
-                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    placed = freeze(in_order(sized.withColumn("_tie", tie), ["source", "size", "_tie", "doc_id"]).drop("_tie"))
+                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *carried)
+    return in_order(sized.withColumn("_tie", tie), ["source", "size", "_tie", "doc_id"]).drop("_tie")
+
+
+def _with_copies(placed: DataFrame, seed: int, weights: tuple[int, ...], total_share: float, most: int) -> DataFrame:
+    """Stored rows of ``_placed`` with ``source_size``, ``target`` and ``copies``."""
     # A source may span several parts: its position starts after its rows in earlier parts.
     earlier = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = (placed.groupBy("source", "_part").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
@@ -86,20 +96,19 @@ def mix_copies(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGH
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     place = F.col("_start") + F.col("_row")
     copies = F.floor(F.col("_offset") + (place + 1) * each) - F.floor(F.col("_offset") + place * each)
-    return joined.select("doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"))
+    return joined.withColumn("copies", copies.cast("long"))
 
 
-def mix_documents(docs: DataFrame, **settings) -> DataFrame:
+def mix_documents(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIGHTS,
+                  total_share: float = TOTAL_SHARE, most: int = MOST_COPIES) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken.
 
-    Rows that share a ``doc_id`` share its copies; rows without one are taken once.
+    Whole rows are numbered, so those that share a ``doc_id`` or have none get copies of their own.
     """
-    taken = (mix_copies(docs, **settings).filter("doc_id is not null")
-             .groupBy("doc_id").agg(F.min("copies").alias("_copies")))
-    joined = docs.join(taken.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
-    times = F.coalesce(F.col("_copies"), F.lit(1)).cast("int")
-    return (joined.filter(times > 0).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times)))
-            .select(*[docs[c] for c in docs.columns]))
+    path = scratch_path(docs.sparkSession, "mix")
+    _placed(docs, seed, F.struct(*[docs[c] for c in docs.columns]).alias("_document")).write.parquet(path)
+    taken = _with_copies(docs.sparkSession.read.parquet(path), seed, weights, total_share, most).filter("copies > 0")
+    return taken.select("_document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("_document.*")
 
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:

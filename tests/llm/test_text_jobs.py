@@ -84,6 +84,15 @@ def test_simhash_groups_equal_brute_force(spark, docs):
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_kept_unless_near_copies(spark):
+    # Made up: unrelated texts under one id, one of them a near copy of an earlier document.
+    texts = [" ".join(f"{c}{i}" for i in range(500)) for c in "abcd"]
+    rows = [(1, texts[0]), (2, texts[0] + " end"), (2, texts[1]), (2, texts[2]), (2, texts[2]), (3, texts[3]), (None, texts[3])]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, "x") for i, t in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[3], rows[5], rows[6]], key=str)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 50), "en", "abc"[min(i % 5, 2)], 1, "x") for i in range(3000)]
     mix = mixing.mix_copies(spark.createDataFrame(rows, DOCS))

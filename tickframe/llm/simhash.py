@@ -65,20 +65,19 @@ def _segment_keys(bits: Column, most_bits: int) -> Column:
     return F.array(*keys)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """``doc_id, bits, component_id`` for every row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` that can be reached over fingerprints at
-    most ``most_bits`` apart.  Texts without words have fingerprint 0 and link like others.
-    Rows with the same ``doc_id`` are one document.  Rows without one take no part in links;
-    their component is the one of their fingerprint, if it has any.
-    """
+def _bits_udf(shingle: int):
     @F.pandas_udf("bigint")
     def bits_of(text: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in text], dtype="int64")
 
-    marked = freeze(docs.select("doc_id", bits_of("text").alias("bits")))
-    distinct = freeze(marked.filter("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("first")))
+    return bits_of
+
+
+def _near_links(distinct: DataFrame, most_bits: int) -> DataFrame:
+    """Links ``a, b`` that join all fingerprints at most ``most_bits`` apart.
+
+    ``distinct`` has each of the ``bits`` once, with the number ``first`` that names it in links.
+    """
     filed = (distinct.select("bits", "first", F.explode(_segment_keys(F.col("bits"), most_bits)).alias("k"))
              .select("bits", "first", "k.key", "k.asks").filter("key is not null"))
 
@@ -95,13 +94,24 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: in
                 yield pd.DataFrame({"a": a, "b": b})
 
     cells = meeting_cells(filed, "key", "bits").select("_cell", "asks", "bits", "first")
-    links = (cells.repartition(shuffle_partitions(docs.sparkSession), "_cell").sortWithinPartitions("_cell", "asks")
+    return (cells.repartition(shuffle_partitions(distinct.sparkSession), "_cell").sortWithinPartitions("_cell", "asks")
              .mapInPandas(compare, "a bigint, b bigint"))
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """``doc_id, bits, component_id`` for every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that can be reached over fingerprints at
+    most ``most_bits`` apart.  Texts without words have fingerprint 0 and link like others.
+    Rows with the same ``doc_id`` are one document.  Rows without one take no part in links;
+    their component is the one of their fingerprint, if it has any.
+    """
+    marked = freeze(docs.select("doc_id", _bits_udf(shingle)("text").alias("bits")))
+    distinct = freeze(marked.filter("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("first")))
     # Rows that share an id but not a text belong together too.
     shared = (marked.join(distinct, "bits").filter("doc_id != first")
               .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
               .join(distinct.select(F.col("first").alias("a")), "a", "left_semi"))
-    found = groups(links.union(shared))
+    found = groups(_near_links(distinct, most_bits).union(shared))
     classes = distinct.join(found, F.col("first") == F.col("node"), "left").select(
         F.col("bits").alias("_bits"), F.coalesce("smallest", "first").alias("component_id"))
     return marked.join(classes, F.col("bits") == F.col("_bits"), "left").select("doc_id", "bits", "component_id")
@@ -113,17 +123,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """One document per group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Documents without an id can't be told apart and stay.  Of rows with the same id one
-    stays; only those few rows are grouped.
+    Only texts decide: rows that share an id but not a text are documents of their own.
+    Documents without an id stay.
     """
-    found = freeze(near_duplicates(docs).filter("doc_id is not null"))
-    dropped = found.filter("doc_id != component_id").select("doc_id").distinct()
-    repeated = found.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    bits = _bits_udf(shingle)("text")
+    marked = freeze(docs.filter("doc_id is not null").select("doc_id", bits.alias("bits")))
+    # Fingerprints name themselves here, as two may have the same smallest id.
+    distinct = freeze(marked.groupBy("bits").agg(F.min("doc_id").alias("_id")).withColumn("first", F.col("bits")))
+    found = groups(_near_links(distinct, most_bits))
+    kept = freeze(distinct.join(found, F.col("bits") == F.col("node"), "left").groupBy(F.coalesce("smallest", "bits"))
+                  .agg(F.min(F.struct("_id", "bits")).alias("k")).select(F.col("k._id").alias("doc_id"), F.col("k.bits").alias("_bits")))
+    repeated = freeze(marked.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    dropped = marked.select("doc_id").distinct().join(kept, "doc_id", "left_anti")
     if repeated.isEmpty():
         return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     single = docs.join(dropped.union(repeated), "doc_id", "left_anti").select(*docs.columns)
-    again = docs.join(repeated.join(dropped, "doc_id", "left_anti"), "doc_id", "left_semi").select(*docs.columns)
-    return single.union(again.dropDuplicates(["doc_id"]))
+    # Only rows with repeated ids are told apart by their fingerprints.
+    again = docs.join(repeated, "doc_id", "left_semi").withColumn("_bits", bits)
+    return single.union(again.join(kept, ["doc_id", "_bits"], "left_semi").dropDuplicates(["doc_id", "_bits"]).select(*docs.columns))

@@ -109,13 +109,15 @@ def hilbert_shards(docs: DataFrame, shards: int = SHARDS, dimensions: tuple[str,
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write each shard to its own folder; rows already lie in order, so nothing is shuffled."""
-    sharded.write.partitionBy("shard").parquet(folder)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(folder)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document:
+    """Write all documents to shards and read back the shard of each:
     ``doc_id, size, text_crc32, law, shard, slot, grown_shard`` (null: shards are cut anew if there are more)."""
-    sharded = hilbert_shards(read_table(spark, folder, "documents"))
+    placed, path = hilbert_shards(read_table(spark, folder, "documents")), scratch_path(spark, "shards")
+    write_shards(placed, path)
+    sharded = spark.read.schema(placed.schema).parquet(path)
     text = F.coalesce("text", F.lit(""))
     return sharded.select("doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"),
                           F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",

@@ -163,7 +163,7 @@ def test_shards_differ_by_one_row_at_most(spark, docs):
     assert sharding.hilbert_shards(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("column, value", [("n_chars", 500)])
+@pytest.mark.parametrize("column, value", [("n_chars", 500), ("source", "https://k.example")])
 def test_filters_skip_most_shard_files(spark, tmp_path, column, value):
     rng = random.Random(5)
     sources = ["", *(f"https://{c}.example" for c in "abcdefghijklmnopqrst")]

@@ -8,14 +8,13 @@ the minima and maxima that Parquet keeps let a reader skip most of them.
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.positions import in_order
+from tickframe.operators.prefix import exclusive_prefix
 from tickframe.session import scratch_path
 from tickframe.sources.tables import read_table
 
@@ -50,36 +49,36 @@ def hilbert_index(coordinates: list[np.ndarray], bits: int) -> np.ndarray:
     return place
 
 
-def _as_numbers(df: DataFrame, names: tuple[str, ...]) -> list[Column]:
-    """The columns as numbers in the same order; of strings, the six bytes after what all share."""
-    kinds = dict(df.dtypes)
-    texts = [n for n in names if kinds[n] == "string"]
-    ends = df.agg(*[f(n).alias(f"{f.__name__}_{n}") for n in texts for f in (F.min, F.max)]).first() if texts else {}
-    numbers = []
-    for name in names:
-        if kinds[name] == "string":
-            shared = len(os.path.commonprefix([(ends[f"{e}_{name}"] or "").encode() for e in ("min", "max")]))
-            after = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), shared + 1, 6)), 12, "0")
-            numbers.append(F.conv(after, 16, 10).cast("double"))
-        else:
-            numbers.append(F.col(name).cast("double"))
-    return numbers
+def _text_edges(df: DataFrame, name: str, steps: int) -> list[str]:
+    """Whole strings that cut a column into ``steps`` equally filled steps, in order."""
+    values = df.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias("_value")).agg(F.count("*").alias("_n"))
+    counted = exclusive_prefix(values, ["_value"], {"_before": ("_n", "sum")})
+    rows = df.agg(F.count(name)).first()[0]
+    crossed = F.expr(f"least((_before + _n) * {steps} div {max(rows, 1)}, {steps - 1}) > _before * {steps} div {max(rows, 1)}")
+    return sorted(r["_value"] for r in counted.filter(crossed).select("_value").collect())
 
 
 def curve_place(df: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, bits: int = BITS) -> Column:
     """Place of each row on the curve through ``dimensions``.  Nulls share the lowest step."""
-    numbers = _as_numbers(df, dimensions)
+    texts = {name for name, kind in df.dtypes if name in dimensions and kind == "string"}
+    columns = [F.col(n) if n in texts else F.col(n).cast("double") for n in dimensions]
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    found = df.agg(*[F.percentile_approx(n, shares).alias(str(i)) for i, n in enumerate(numbers)]).first()
-    edges = [np.unique(np.array(e or [], float)) for e in found]
+    numbers = [n for n in dimensions if n not in texts]
+    found = df.agg(*[F.percentile_approx(F.col(n).cast("double"), shares).alias(n) for n in numbers]).first() if numbers else {}
+    edges = [np.array(_text_edges(df, n, 1 << bits), object) if n in texts else np.unique(np.array(found[n] or [], float))
+             for n in dimensions]
 
     @F.pandas_udf("bigint")
     def place(*columns: pd.Series) -> pd.Series:
-        steps = [np.where(c.isna(), 0, np.searchsorted(e, c.to_numpy(float, na_value=0.0), "right"))
-                 for c, e in zip(columns, edges)]
+        steps = []
+        for values, e in zip(columns, edges):
+            known = values.notna().to_numpy()
+            step = np.zeros(len(values), np.int64)
+            step[known] = np.searchsorted(e, values[known].to_numpy(e.dtype), "right")
+            steps.append(step)
         return pd.Series(hilbert_index(steps, bits))
 
-    return place(*numbers)
+    return place(*columns)
 
 
 def hilbert_shards(docs: DataFrame, shards: int = SHARDS, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:

@@ -28,6 +28,14 @@ def test_links_equal_brute_force(vectors):
     assert all(found[i].component_id == found[j].component_id for i in linked for j in linked[i])
 
 
+def test_pairs_at_the_least_cosine_share_a_bucket():
+    rng = np.random.default_rng(6)
+    left, other = np.linalg.qr(rng.normal(size=(20_000, 64, 2)))[0].transpose(2, 0, 1)
+    right = 0.93 * left + np.sqrt(1 - 0.93 ** 2) * other
+    a, b = near_vectors.bucket_numbers(left), near_vectors.bucket_numbers(right)
+    assert (~(a[:, :, None] == b[:, None, :]).any((1, 2))).sum() <= 10
+
+
 def test_large_buckets_are_cut_without_losing_a_pair(spark):
     rows = spark.range(100).selectExpr("id", "id div 70 as bucket")
     cells = links.meeting_cells(rows, "bucket", "id", size=10).collect()

@@ -21,7 +21,7 @@ from tickframe.session import freeze, shuffle_partitions
 from tickframe.sources.tables import read_table
 
 LEAST_COSINE = 0.93
-TABLES = 4
+TABLES = 6
 _PAIRS = 200_000
 
 

@@ -114,6 +114,12 @@ def _fitting(counts: np.ndarray, filed: int) -> Iterator[tuple[np.ndarray, np.nd
                 stack.append((low + start, low + end, level + 1, asks[on], more[on], less[on]))
 
 
+def word_ends(words: list[str]) -> np.ndarray:
+    """Two numbers per word for its first and its last three letters, 0 if it has less than six."""
+    ends = np.array([w[:3] + w[-3:] if len(w) >= 6 else "\0" * 6 for w in words], "U6").view("<u4").reshape(-1, 2, 3).astype(np.int64)
+    return (ends[:, :, 0] << 42) + (ends[:, :, 1] << 21) + ends[:, :, 2]
+
+
 def one_apart(words: list[str], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Which pairs of different words, given by number, are one inserted, deleted or replaced letter apart."""
     codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
@@ -143,6 +149,7 @@ def _search(node: pd.DataFrame) -> pd.DataFrame:
     ranked = sorted(range(len(words)), key=lambda i: (-n[i], words[i]))
     rank = np.empty(len(words), np.int64)
     rank[ranked] = np.arange(len(words))
+    ends = word_ends(words)
     held, size = [], 0
 
     def learn() -> None:
@@ -152,9 +159,11 @@ def _search(node: pd.DataFrame) -> pd.DataFrame:
             np.add.at(near, a, 1)
             np.minimum.at(best, a, rank[b])
 
-    for pair in _fitting(letter_counts(words).astype(np.int16), filed) if filed else ():
-        held.append(pair)
-        size += len(pair[0])
+    for i, j in _fitting(letter_counts(words).astype(np.int16), filed) if filed else ():
+        # One letter cannot change both ends of a word with six letters or more.
+        alike = np.flatnonzero((ends[i, 0] == ends[j, 0]) | (ends[i, 1] == ends[j, 1]) | (ends[i, 0] == 0) | (ends[j, 0] == 0))
+        held.append((i[alike], j[alike]))
+        size += len(alike)
         if size > _CELLS // 4:
             learn()
             held, size = [], 0

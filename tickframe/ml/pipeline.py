@@ -11,17 +11,20 @@ streaming DataFrames with no custom code.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.ml.presets import Preset, estimator
 from tickframe.operators.selection import weight_column
 
 INPUT_SUFFIX = "__in"
+# A column as `preparation_statement` clips it.
+_CLIPPED = re.compile(r"CASE WHEN (`[^`]+`) > \S+ THEN \S+ WHEN \1 < \S+ THEN \S+ ELSE \1 END")
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,16 @@ def predict(model: PipelineModel, rows: DataFrame, keep=("symbol", "date")) -> D
     return out.select(*keep, F.col("prediction").cast("int").alias("prediction"))
 
 
+def for_raw_values(model: PipelineModel) -> PipelineModel:
+    """The same fitted model for values that are taken as they are.
+
+    Training clips features; the prediction service and the analytics pages do not.
+    """
+    stages = [SQLTransformer(statement=_CLIPPED.sub(r"\1", s.getStatement())) if isinstance(s, SQLTransformer) else s
+              for s in model.stages]
+    return PipelineModel(stages=stages)
+
+
 def selected_features(model: PipelineModel) -> list[str]:
     """The selected raw feature names, read from the assembler stage."""
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
@@ -93,3 +106,9 @@ def save(model: PipelineModel, path: str) -> None:
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a pipeline was saved at ``path``, on any storage that Spark reaches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata/_SUCCESS")
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

@@ -17,7 +17,7 @@ from tickframe.sources import tables
 from tickframe.streaming import jobs
 
 
-def _source(spark: SparkSession, root: str, name: str, max_files_per_trigger=None) -> DataFrame:
+def source_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger=None) -> DataFrame:
     """The table as a stream, whether it is one file or a folder of files.
 
     A stream's plain path must be a folder; a pattern (here of one name) may match a file too.
@@ -34,7 +34,7 @@ def score_request_stream(spark: SparkSession, root: str, model_id: int = 1,
     model = load_linear_model(tables.model_params(spark, root), model_id)
     sink = sink or scratch_path(spark, "scored_requests")
     checkpoint = checkpoint or scratch_path(spark, "scored_requests_checkpoint")
-    query = jobs.start_request_scoring(_source(spark, root, "score_requests"), model, sink, checkpoint)
+    query = jobs.start_request_scoring(source_stream(spark, root, "score_requests"), model, sink, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -44,7 +44,7 @@ def quote_merge_stream(spark: SparkSession, root: str, table: str | None = None,
     """Upsert vendor pulls into the live bars table as they stream in."""
     table = table or scratch_path(spark, "live_bars")
     checkpoint = checkpoint or scratch_path(spark, "live_bars_checkpoint")
-    query = jobs.start_quote_merge(_source(spark, root, "quote_pulls"), table, checkpoint)
+    query = jobs.start_quote_merge(source_stream(spark, root, "quote_pulls"), table, checkpoint)
     query.awaitTermination()
     out = q.read_live(spark, table)
     return out if out is not None else live.merged_bars(spark, root).limit(0)
@@ -58,7 +58,7 @@ def live_signal_stream(spark: SparkSession, root: str, model_id: int = 1,
     live_table = live_table or scratch_path(spark, "live_bars")
     signals_table = signals_table or scratch_path(spark, "live_signals")
     checkpoint = checkpoint or scratch_path(spark, "live_signals_checkpoint")
-    query = jobs.start_live_signals(_source(spark, root, "quote_pulls"), model, live_table,
+    query = jobs.start_live_signals(source_stream(spark, root, "quote_pulls"), model, live_table,
                                     signals_table, checkpoint)
     query.awaitTermination()
     out = q.read_live(spark, signals_table)

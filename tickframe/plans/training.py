@@ -149,6 +149,15 @@ def run_benchmark(spark: SparkSession, root: str, setup: Setup | None = None,
     return Benchmark(setup, models, table, rows)
 
 
+def winning_fit(spark: SparkSession, root: str, preset: str | None = None) -> PipelineModel:
+    """The fitted pipeline of ``preset``, or of the preset that wins the benchmark."""
+    if preset:
+        setup = prepare(spark, root)
+        return mp.fit_preset(setup.train, _preset(setup, preset), setup.prep)
+    bench = run_benchmark(spark, root)
+    return bench.models[bench.best or bench.setup.presets[0].preset]
+
+
 def benchmark_models(spark: SparkSession, root: str) -> DataFrame:
     """Test accuracy and F1 of all eight presets on the same split."""
     return run_benchmark(spark, root).table

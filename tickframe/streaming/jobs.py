@@ -17,10 +17,12 @@ query restarts where it left off:
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickframe.ml.serving import answer_requests
 from tickframe.operators import indicators as ind
 from tickframe.operators.linear import LinearModel, score_rows
 from tickframe.plans.scoring import score_requests_frame
@@ -40,10 +42,14 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return reader.parquet(folder)
 
 
-def start_request_scoring(requests: DataFrame, model: LinearModel, sink: str, checkpoint: str,
+def start_request_scoring(requests: DataFrame, model: LinearModel | PipelineModel, sink: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Score request bodies as they arrive and append the answers to a Parquet sink."""
-    scored = score_requests_frame(requests, model)
+    """Score request bodies as they arrive and append the answers to a Parquet sink.
+
+    ``model`` is a saved linear model or any fitted pipeline.
+    """
+    answer = answer_requests if isinstance(model, PipelineModel) else score_requests_frame
+    scored = answer(requests, model)
     writer = (scored.writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -79,16 +79,58 @@ def test_quote_merge_and_live_signals_survive_a_restart(spark, small):
     files, folder = _source_folder(spark, pulls, 5, ["ingested_at", "pull_id", "bar_date"])
     table, signals = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
     ckpt_m, ckpt_s = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
-    live_b = tempfile.mkdtemp(prefix="run-")
     for upto in (2, 5):
         _publish(files, folder, upto)
         jobs.start_quote_merge(_stream_folder(spark, folder, pulls.schema), table, ckpt_m).awaitTermination()
-        jobs.start_live_signals(_stream_folder(spark, folder, pulls.schema), model, live_b, signals,
-                                ckpt_s).awaitTermination()
+        jobs.start_live_signals(_stream_folder(spark, folder, pulls.schema), model, signals, ckpt_s).awaitTermination()
     merged = q.latest_versions(pulls)
     assert rows_of(q.read_live(spark, table).collect()) == rows_of(merged.select(*q.read_live(spark, table).columns).collect())
     batch = jobs.signals_for(merged, model)
-    assert rows_of(q.read_live(spark, signals).select(*batch.columns).collect()) == rows_of(batch.collect())
+    assert rows_of(jobs.read_signals(spark, signals).collect()) == rows_of(batch.collect())
+
+
+def _pull(pull_id, symbol, closes, first_day=datetime.date(2025, 1, 1)):
+    """A made-up download: one bar a day with the given closes (null where the vendor sent none)."""
+    at = datetime.datetime(2025, 6, 1) + datetime.timedelta(hours=pull_id)
+    return [(pull_id, at, at, symbol, first_day + datetime.timedelta(days=i), 10.0 + i % 3, 20.0, 5.0, c, 1000 + 7 * i % 50) for i, c in enumerate(closes)]
+
+
+def test_a_batch_of_one_ticker_writes_only_what_it_changes(spark, small, tmp_path):
+    model, schema = load_linear_model(tables.model_params(spark, small), 1), tables.quote_pulls(spark, small).schema
+    rng = random.Random(3)
+    closes = [10 + rng.random() for _ in range(60)]
+    revised = [*closes[:50], 11.5, None, *closes[52:], 12.0]
+    batches = [
+        _pull(1, "AAA", closes) + _pull(2, "BBB", closes) + _pull(3, "CCC", closes[:5]),
+        _pull(5, "AAA", revised),  # revised from day 50 on, and a day longer
+        _pull(4, "AAA", closes) + _pull(5, "AAA", revised),  # late and repeated: no change
+        _pull(6, "BBB", [c / 2 for c in closes]),  # after a split
+    ]
+    written = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/pulls")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/pulls")
+        jobs.start_live_signals(stream, model, f"{tmp_path}/signals", f"{tmp_path}/progress").awaitTermination()
+        log = spark.read.parquet(f"{tmp_path}/signals").filter(F.col("batch") == i)
+        written.append({(r.symbol, r.bar_date) for r in log.collect()})
+        batch = jobs.signals_for(q.latest_versions(spark.read.parquet(f"{tmp_path}/pulls")), model)
+        assert rows_of(jobs.read_signals(spark, f"{tmp_path}/signals").collect()) == rows_of(batch.collect())
+    changed = {day for symbol, day in written[1] if day}
+    assert {symbol for symbol, _ in written[1]} == {"AAA"} and min(changed) >= datetime.date(2025, 1, 1) + datetime.timedelta(days=50)
+    assert not written[2] and {symbol for symbol, _ in written[3]} == {"BBB"}
+
+
+def test_live_table_reads_the_same_through_many_small_upserts(spark, small, tmp_path):
+    schema, rows = tables.quote_pulls(spark, small).schema, []
+    for i in range(q.WHOLE_EVERY + 3):
+        rows.append(_pull(i, f"S{i % 3}", [10.0 + i, 11.0 + i]))
+        q.upsert(spark, f"{tmp_path}/live", spark.createDataFrame(rows[-1], schema), version=i)
+    # A replayed batch changes nothing.
+    table = q.upsert(spark, f"{tmp_path}/live", spark.createDataFrame(rows[-1], schema), version=i)
+    want = q.latest_versions(spark.createDataFrame(sum(rows, []), schema))
+    assert rows_of(table.collect()) == rows_of(q.read_live(spark, f"{tmp_path}/live").collect()) == rows_of(want.select(*table.columns).collect())
+    sizes = {name: spark.read.parquet(f"{tmp_path}/live/{name}").count() for name in os.listdir(f"{tmp_path}/live")}
+    assert sum(name.endswith("-whole") for name in sizes) == 1 and sorted(sizes.values())[-2:] == [2, 6]
 
 
 def _planted(spark, n=1500, seed=1):

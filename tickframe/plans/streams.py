@@ -51,20 +51,16 @@ def quote_merge_stream(spark: SparkSession, root: str, table: str | None = None,
 
 
 def live_signal_stream(spark: SparkSession, root: str, model_id: int = 1,
-                       live_table: str | None = None, signals_table: str | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
+                       signals_table: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Per-ticker indicators and a signal for every complete live bar, kept current by a stream."""
     model = load_linear_model(tables.model_params(spark, root), model_id)
-    live_table = live_table or scratch_path(spark, "live_bars")
     signals_table = signals_table or scratch_path(spark, "live_signals")
     checkpoint = checkpoint or scratch_path(spark, "live_signals_checkpoint")
-    query = jobs.start_live_signals(source_stream(spark, root, "quote_pulls"), model, live_table,
-                                    signals_table, checkpoint)
+    query = jobs.start_live_signals(source_stream(spark, root, "quote_pulls"), model, signals_table, checkpoint)
     query.awaitTermination()
-    out = q.read_live(spark, signals_table)
-    if out is None:
+    if tables.quote_pulls(spark, root).isEmpty():
         return jobs.signals_for(live.merged_bars(spark, root), model).limit(0)
-    return out
+    return jobs.read_signals(spark, signals_table)
 
 
 def live_signal_batch(spark: SparkSession, root: str, model_id: int = 1) -> DataFrame:

@@ -10,8 +10,10 @@ Merging is a grouped ``max_by`` on ``(symbol, bar_date)``.  It aggregates
 partially before the shuffle, so a ticker that dominates the pulls costs a
 few rows per trading day rather than a hot partition, and it is idempotent:
 merging a table with any subset of pulls it already holds changes nothing.
-The live table is written in numbered versions next to each other, so an
-upsert never overwrites the version it reads.
+An upsert adds only its own bars to the live table, as a numbered version.
+Readers merge the versions, and every ``WHOLE_EVERY``-th one holds all bars, so
+a small upsert stays cheap and a read never merges many.  No version is
+overwritten while it may be read.
 """
 
 from __future__ import annotations
@@ -72,46 +74,53 @@ def trailing_period(live: DataFrame, symbols=None, months: int = 6, as_of=None)
 
 # --- versioned live table -------------------------------------------------
 
-_VERSION = re.compile(r"^v=(\d+)$")
+WHOLE_EVERY = 16
+_VERSION = re.compile(r"^v=(\d+)(-whole)?$")
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def _versions(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
+    """Folder names of the newest version that holds all bars and of those after it, oldest first."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    found = []
-    for st in fs.listStatus(path):
-        m = _VERSION.match(st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
-def read_live(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of the live table (older than ``before`` when given)."""
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
-    if not versions:
+    names = sorted(st.getPath().getName() for st in fs.listStatus(path)
+                   if _VERSION.match(st.getPath().getName())
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    names = [n for n in names if before is None or _number(n) < before]
+    whole = [i for i, n in enumerate(names) if n.endswith("-whole")]
+    return names[whole[-1]:] if whole else names
+
+
+def _number(name: str) -> int:
+    return int(_VERSION.match(name).group(1))
+
+
+def _merged(spark: SparkSession, table: str, names: list[str]) -> DataFrame | None:
+    if not names:
         return None
-    return spark.read.parquet(f"{table}/v={versions[-1]:012d}")
+    rows = spark.read.parquet(*[f"{table}/{n}" for n in names])
+    return rows if len(names) == 1 else latest_versions(rows)
+
+
+def read_live(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current bars of the live table; ``None`` if nothing was written yet."""
+    return _merged(spark, table, _versions(spark, table))
 
 
-def upsert(spark: SparkSession, table: str, pulls: DataFrame, version: int | None = None,
-           key=("symbol", "bar_date")) -> DataFrame:
-    """Merge ``pulls`` into the live table and write the result as a new version.
+def upsert(spark: SparkSession, table: str, pulls: DataFrame, version: int | None = None) -> DataFrame:
+    """Add the latest bars of ``pulls`` to the live table and return the merged table.
 
-    ``version`` names the version to write (a stream passes its batch id, so
-    a replayed batch rewrites the same version from the same base); the base
-    is the newest complete version below it.  Returns the new version.
+    ``version`` names the version to write: a stream passes its batch id, so a
+    replayed batch writes the same version again.
     """
-    existing = _versions(spark, table)
+    earlier = _versions(spark, table, version)
     if version is None:
-        version = (existing[-1] + 1) if existing else 0
-    base = read_live(spark, table, before=version)
-    incoming = pulls.select(*LIVE_BAR_COLUMNS)
-    combined = incoming if base is None else base.select(*LIVE_BAR_COLUMNS).unionByName(incoming)
-    merged = latest_versions(combined)
-    out = f"{table}/v={version:012d}"
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+        version = _number(earlier[-1]) + 1 if earlier else 0
+    incoming, name = latest_versions(pulls.select(*LIVE_BAR_COLUMNS)), f"v={version:012d}"
+    if len(earlier) >= WHOLE_EVERY:
+        base = _merged(spark, table, earlier).select(*LIVE_BAR_COLUMNS)
+        incoming, name, earlier = latest_versions(base.unionByName(incoming.select(*LIVE_BAR_COLUMNS))), f"{name}-whole", []
+    incoming.write.mode("overwrite").parquet(f"{table}/{name}")
+    return _merged(spark, table, [*earlier, name])

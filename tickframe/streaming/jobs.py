@@ -6,19 +6,18 @@ query restarts where it left off:
 
 * request scoring is stateless and appends to a Parquet sink, whose commit
   log makes each micro-batch land exactly once;
-* the live bars table is upserted from ``foreachBatch``: batch ``b`` merges
-  its pulls into the newest version below ``b`` and writes version ``b``, so a
-  replayed batch rewrites the same version from the same base;
-* live signals keep their per-ticker state in the live bars table: each
-  batch recomputes the indicators of the tickers it touched over their whole
-  merged series and replaces those tickers' rows in a versioned signals
-  table, so revised bars (unfinished days, split adjustments) are honoured.
+* the live bars table is upserted from ``foreachBatch``: batch ``b`` adds its
+  own bars as version ``b``, so a replayed batch writes the same version again;
+* live signals keep each ticker's merged bars in keyed state.  A batch touches
+  only its own tickers: it recomputes their indicators and adds the signals
+  from the first changed bar on to a log, in which they replace earlier ones.
+  So revised bars (unfinished days, split adjustments) are honoured.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +26,7 @@ from tickframe.operators import indicators as ind
 from tickframe.operators.linear import LinearModel, score_rows
 from tickframe.plans.scoring import score_requests_frame
 from tickframe.sources import quotes as q
+from tickframe.streaming.series import changed_series, keyed_state
 
 SIGNAL_COLUMNS = ["symbol", "bar_date", "close", "rsi", "prediction", "signal"]
 
@@ -69,32 +69,39 @@ def start_quote_merge(pulls: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
+def _called(live: DataFrame, model: LinearModel) -> DataFrame:
+    """Indicators over each ticker's whole series, the model's call, and whether the row is complete."""
+    feats = ind.add_indicators(live.withColumnRenamed("bar_date", "date"))
+    return score_rows(feats.withColumn("_complete", ind.complete_rows(feats)), model).withColumnRenamed("date", "bar_date")
+
+
 def signals_for(live: DataFrame, model: LinearModel) -> DataFrame:
-    """Indicators over each ticker's whole merged series, complete rows, and the model's call."""
-    bars = live.withColumnRenamed("bar_date", "date")
-    feats = ind.add_indicators(bars)
-    feats = feats.where(ind.complete_rows(feats))
-    scored = score_rows(feats, model)
-    return scored.select("symbol", F.col("date").alias("bar_date"), "close", "rsi",
-                         "prediction", "signal")
-
-
-def start_live_signals(pulls: DataFrame, model: LinearModel, live_table: str, signals_table: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-ticker signals current as vendor pulls stream in."""
-    spark = pulls.sparkSession
+    """The model's call on every bar whose indicators over the ticker's whole merged series are complete."""
+    return _called(live, model).where("_complete").select(*SIGNAL_COLUMNS)
 
+
+def start_live_signals(pulls: DataFrame, model: LinearModel, signals_table: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep per-ticker signals current as vendor pulls stream in; read them with ``read_signals``."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        version = int(batch_id)
-        live = q.upsert(spark, live_table, batch, version=version)
-        touched = batch.select("symbol").distinct()
-        fresh = signals_for(live.join(touched, "symbol", "left_semi"), model)
-        previous = q.read_live(spark, signals_table, before=version)
-        if previous is not None:
-            kept = previous.join(touched, "symbol", "left_anti")
-            fresh = kept.select(*SIGNAL_COLUMNS).unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(f"{signals_table}/v={version:012d}")
-
-    writer = pulls.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+        called = _called(batch, model)
+        # A ticker's first bar is never complete; its row tells from which day on the batch counts.
+        rows = called.where("first or (_complete and bar_date >= since)")
+        values = [F.when(~F.col("first"), F.col(c)).alias(c) for c in SIGNAL_COLUMNS if c != "symbol"]
+        rows = rows.select("symbol", *values, F.when(F.col("first"), F.col("since")).alias("since"))
+        rows.write.mode("overwrite").parquet(f"{signals_table}/batch={int(batch_id)}")
+
+    writer = changed_series(pulls).writeStream.outputMode("update").foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with keyed_state(pulls.sparkSession):
+        return writer.start()
+
+
+def read_signals(spark: SparkSession, signals_table: str) -> DataFrame:
+    """The current signals: of every batch the rows that no later batch replaced."""
+    log = spark.read.parquet(signals_table)
+    later = Window.partitionBy("symbol").orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per ticker and batch.
+    marks = log.where("bar_date is null").select("symbol", "batch", F.min("since").over(later).alias("replaced"))
+    rows = log.where("bar_date is not null").drop("since").join(marks, ["symbol", "batch"])
+    return rows.where("replaced is null or bar_date < replaced").select(*SIGNAL_COLUMNS)

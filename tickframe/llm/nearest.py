@@ -4,15 +4,13 @@ Every vector is filed once per table under its nearest signed axis; a query look
 ``probes`` nearest axes of each table and ranks whom it meets by exact inner product.  The
 hash sees directions only, so vectors are filed by bands of similar length and get one more
 component that brings all of a band to its upper length: the largest inner product is then
-the smallest angle.  A query looks in every band.  Bands with few vectors are not hashed but
-compared in full.
+the smallest angle.  A query looks in every band, but only where its table has vectors.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -135,24 +133,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     # One row per band: even the longest and shortest doubles are a few thousand bands apart.
     sizes = {r["_band"]: r["count"] for r in held.filter("_band is not null").groupBy("_band").count().collect()}
     count = sum(sizes.values())
-    hashed = [band for band, size in sizes.items() if size > CELL_ROWS]
-    in_hashed = F.col("_band").isin(hashed)
     fine, asked = held.filter("_band is not null"), asking.filter("_length is not null").select("id", "vector")
-    filed = []
-    if hashed:
-        share = F.when(in_hashed, F.pow(F.lit(BAND), F.col("_band") - F.col("_depth")))
-        own = held.select("id", "vector", "_band", F.explode(_axes_udf(tables, 1)("vector", share)).alias("_axis"))
-        looks = (asking.select("id", "vector", F.explode(_axes_udf(tables, probes)("vector", F.lit(1.0))).alias("_axis"))
-                 .withColumn("_band", F.explode(F.array(*map(F.lit, hashed)))))
-        place = F.shiftleft(F.col("_band"), _AXIS_BITS) + F.col("_axis")
-        filed = [table.select("id", "vector", F.lit(asks).alias("asks"), place.alias("bucket"))
-                 for table, asks in ((own, False), (looks, True))]
-    if len(hashed) < len(sizes) or not sizes:
-        few = count - sum(sizes[band] for band in hashed)
-        filed.append(_in_full(fine.filter(~in_hashed), asked, few))
-    found = freeze(_ranked(reduce(DataFrame.union, filed), neighbours))
-    if not hashed:
-        return found
+    place = F.shiftleft(F.col("_band"), _AXIS_BITS) + F.col("_axis")
+    share = F.pow(F.lit(BAND), F.col("_band") - F.col("_depth"))
+    own = (fine.select("id", "vector", "_band", F.explode(_axes_udf(tables, 1)("vector", share)).alias("_axis"))
+           .select("id", "vector", F.lit(False).alias("asks"), place.alias("bucket")))
+    looks = (asked.select("id", F.explode(_axes_udf(tables, probes)("vector", F.lit(1.0))).alias("_axis"))
+             .withColumn("_band", F.explode(F.array(*map(F.lit, sizes)).cast("array<bigint>")))
+             .select("id", place.alias("bucket")).join(own.select("bucket").distinct(), "bucket", "left_semi")
+             .join(asked, "id").select("id", "vector", F.lit(True).alias("asks"), "bucket"))
+    found = freeze(_ranked(own.union(looks), neighbours))
     full = found.groupBy("query_id").agg(F.count("*").alias("n")).filter(F.col("n") >= min(neighbours, count - 1))
     short = freeze(asked.join(full, F.col("id") == F.col("query_id"), "left_anti"))
     if short.isEmpty():

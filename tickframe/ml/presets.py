@@ -11,9 +11,9 @@ the nearest one is used and the difference is stated here:
 * ``random_forest``: unlimited depth is capped at ``MAX_FOREST_DEPTH``, the
   deepest MLlib tree that stays fast; ``sqrt`` features per split.
 * ``mlp``: MLlib's perceptron uses sigmoid hidden units and L-BFGS.
-* ``hist_boosting``: first-order gradient boosting on 256 histogram bins.
-* ``light_boosting``: leaf-wise growth to 31 leaves is approximated by
-  depth-5 trees (at most 32 leaves) with at least 20 rows per leaf.
+* ``hist_boosting`` and ``light_boosting`` need no stand-in: second-order boosting
+  on histograms is in :mod:`tickframe.ml.boosting`.  The first grows whole levels,
+  the second leaf by leaf to 31 leaves with at least 20 rows each.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import DataFrame
 
+from tickframe.ml.boosting import Boosting
+
 MAX_FOREST_DEPTH = 12
+NO_LIMIT = 1_000  # depth of trees that only their number of leaves bounds
 SEED = 42
 
 
@@ -80,14 +83,12 @@ def estimator(p: Preset, n_features: int, n_rows: int, features_col: str = "feat
         return MultilayerPerceptronClassifier(layers=[n_features] + hidden + [2],
                                               maxIter=p.max_iter or 200, seed=seed, **common)
     if p.family == "boosting":
+        settings = dict(trees=p.n_trees or 100, rate=p.learning_rate or 0.1, label=label_col, weight=weight_col if p.balanced else None)
         if name == "light_boosting":
-            return GBTClassifier(maxIter=p.n_trees or 100, maxDepth=p.max_depth or 5,
-                                 stepSize=p.learning_rate or 0.1, maxBins=255,
-                                 minInstancesPerNode=20, seed=seed, **common, **weights)
+            return Boosting(leaves=31, depth=p.max_depth or NO_LIMIT, penalty=0.0, least_rows=20, least_curvature=1e-3, **settings)
         if name == "hist_boosting":
-            return GBTClassifier(maxIter=p.n_trees or 100, maxDepth=p.max_depth or 6,
-                                 stepSize=p.learning_rate or 0.1, maxBins=256, seed=seed,
-                                 **common, **weights)
+            depth = p.max_depth or 6
+            return Boosting(leaves=2 ** depth, depth=depth, **settings)
         return GBTClassifier(maxIter=p.n_trees or 100, maxDepth=p.max_depth or 3,
                              stepSize=p.learning_rate or 0.1, seed=seed, **common, **weights)
     raise ValueError(f"unknown preset {p.preset!r} of family {p.family!r}")

@@ -21,7 +21,7 @@ from tickframe.plans.panel import dashboard_panel, split_panel
 from tickframe.sources import tables
 
 
-def _clipped(model) -> dict:
+def clipped_values(model) -> dict:
     return {f: C.clip(f) for f in model.features}
 
 
@@ -32,7 +32,7 @@ def scored_test_rows(spark: SparkSession, root: str, model_id: int = 1) -> DataF
     """
     model = load_linear_model(tables.model_params(spark, root), model_id)
     test = split_panel(spark, root).where(F.col("split") == "test")
-    return score_rows(test, model, _clipped(model))
+    return score_rows(test, model, clipped_values(model))
 
 
 def score_panel(spark: SparkSession, root: str, model_id: int = 1) -> DataFrame:
@@ -45,7 +45,7 @@ def align_predictions(spark: SparkSession, root: str, model_id: int = 1) -> Data
     """Each test prediction paired, by key, with the unclipped return of the same bar."""
     model = load_linear_model(tables.model_params(spark, root), model_id)
     split = split_panel(spark, root)
-    preds = score_rows(split.where(F.col("split") == "test"), model, _clipped(model)).select(
+    preds = score_rows(split.where(F.col("split") == "test"), model, clipped_values(model)).select(
         "symbol", "date", "prediction")
     returns = split.select("symbol", "date", "ret")
     return preds.join(returns, ["symbol", "date"], "inner")
@@ -75,7 +75,7 @@ def leaderboard(spark: SparkSession, root: str) -> DataFrame:
     preds = test.select("target", F.inline(F.array(*[
         F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"),
                  F.lit(m.model_name).alias("model_name"),
-                 m.predict(_clipped(m)).alias("prediction"))
+                 m.predict(clipped_values(m)).alias("prediction"))
         for m in models])))
     board = ev.metrics(preds, ["model_id", "model_name"])
     return ev.rank_by_accuracy(board, "model_id").select(

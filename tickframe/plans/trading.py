@@ -100,8 +100,8 @@ def distribution_gaps(counts: DataFrame) -> DataFrame:
         means[0].alias("train_mean"), means[1].alias("live_mean"), F.max("gap").alias("ks"))
 
 
-def refresh_training_panel(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """The training panel with each ticker's newer live bars behind its file history, written as a table.
+def refreshed_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's file history with its newer live bars behind it, both adjusted for splits.
 
     A vendor ticker belongs to the file symbols that equal it in upper case, or else stands for
     itself in lower case.  Bars from before a 2:1 split are halved in price and doubled in volume.
@@ -118,9 +118,13 @@ def refresh_training_panel(spark: SparkSession, root: str, path: str | None = No
     older = F.size(F.filter(F.coalesce("splits", F.array()), lambda s: F.when(
         F.col("fetched_at").isNull(), F.col("date") <= s["after_date"]).otherwise(F.col("fetched_at") < s["seen_at"])))
     factor = F.pow(F.lit(2.0), older)
-    series = joined.select("symbol", "date", *[(F.col(c) / factor).alias(c) for c in PRICES],
-                           (F.col("volume") * factor).cast("bigint").alias("volume"))
-    rows = ind.add_indicators(ind.add_label(series))
+    return joined.select("symbol", "date", *[(F.col(c) / factor).alias(c) for c in PRICES],
+                         (F.col("volume") * factor).cast("bigint").alias("volume"))
+
+
+def refresh_training_panel(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The training panel extended with newer live bars, written as a table."""
+    rows = ind.add_indicators(ind.add_label(refreshed_series(spark, root)))
     panel = pn.tail_per_symbol(rows.where(ind.complete_rows(rows)), TAIL)
     return write_table(panel.select("symbol", "date", *PRICES, "volume", "target", *FEATURES),
                        path or scratch_path(spark, "refreshed_panel"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = [
     "price_lines", "quote_pulls", "score_requests", "watch_requests",
-    "model_params", "model_presets",
+    "model_params", "model_presets", "adjusted_closes",
 ]
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import random
 
 import numpy as np
 import pandas as pd
@@ -38,20 +40,25 @@ def test_a_new_model_is_judged_on_the_latest_months(spark, small, tmp_path):
 
 
 def test_only_a_better_model_is_saved(spark, small, tmp_path):
-    """The rivals always call the same, so they are right on one label's share of the rows."""
-    promoted = []
-    for call, intercept in (("up", 1.0), ("down", -1.0)):
-        os.mkdir(tmp_path / call)
-        for name in ("price_lines", "quote_pulls", "model_presets"):
-            os.symlink(tables.table_path(small, name), tables.table_path(f"{tmp_path}/{call}", name))
-        rivals = tables.model_params(spark, small).withColumns({"weight": F.lit(0.0), "intercept": F.lit(intercept)})
-        rivals.write.parquet(tables.table_path(f"{tmp_path}/{call}", "model_params"))
-        rows = decisions.retrain_and_promote(spark, f"{tmp_path}/{call}", path=f"{tmp_path}/{call}/model").collect()
-        new, rival = (next(r for r in rows if (r.model_id is None) == is_new) for is_new in (True, False))
-        assert new.promoted == (new.accuracy > rival.accuracy) == os.path.exists(tmp_path / call / "model")
-        promoted += [call] * new.promoted
-    assert promoted
-    assert len(mp.selected_features(mp.load(f"{tmp_path}/{promoted[0]}/model"))) == 15
+    """Made-up prices that mostly turn every day.  A saved model that says so can't be beaten; one that always calls UP can."""
+    rng, rows = random.Random(4), []
+    for ticker in range(6):
+        for i in range(300):
+            day, close = datetime.date(2020, 1, 1) + datetime.timedelta(days=i), 100 + 2 * ((i + (rng.random() < 0.1)) % 2) + rng.random() / 9
+            rows.append((f"t{ticker}.us.txt", i + 1, "Date,Open,High,Low,Close,Volume", str(day), "100", "104", "99", f"{close:.4f}", str(1000 + rng.randrange(99)), None))
+    lines = spark.createDataFrame(rows, tables.price_lines(spark, small).schema)
+    turning = F.when(F.col("feature") == "ret", -1.0).otherwise(0.0)
+    for name, weight, intercept in (("turning", turning, 0.0), ("always_up", F.lit(0.0), 1.0)):
+        root = str(tmp_path / name)
+        lines.write.parquet(tables.table_path(root, "price_lines"))
+        tables.quote_pulls(spark, small).limit(0).write.parquet(tables.table_path(root, "quote_pulls"))
+        tables.model_presets(spark, small).write.parquet(tables.table_path(root, "model_presets"))
+        tables.model_params(spark, small).withColumns({"weight": weight, "intercept": F.lit(intercept), "mean": F.lit(0.0)}).write.parquet(
+            tables.table_path(root, "model_params"))
+        found = decisions.retrain_and_promote(spark, root, path=f"{root}/model").collect()
+        new, rival = (next(r for r in found if (r.model_id is None) == is_new) for is_new in (True, False))
+        assert new.promoted == (new.accuracy > rival.accuracy) == os.path.exists(f"{root}/model") and new.accuracy > 0.7
+    assert new.promoted and len(mp.selected_features(mp.load(f"{root}/model"))) == 15
 
 
 @pytest.mark.parametrize("block", [500, 7])

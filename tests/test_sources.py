@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 import tempfile
 
 import pytest
@@ -41,6 +42,25 @@ def test_csv_files_load_by_header_name(spark):
     assert pl.count_price_files(lines).collect()[0][0] == 3
 
 
+def test_a_file_cut_over_several_tasks_gives_the_same_lines(spark):
+    root, rng = tempfile.mkdtemp(prefix="run-"), random.Random(1)
+    rows = [["" if i % 50 == 7 else f"2020-01-{i % 28 + 1:02},{i},{rng.randrange(10 ** (1 + i % 9))},x,5,é" for i in range(n)] for n in (700, 3, 90)]
+    for i, lines in enumerate(rows):
+        _write(root, f"d/f{i}.us.txt", "\r\n".join(["Date,Close,Volume,High,Low,Note", *lines]) + "\n" * (i % 2))
+    want = sorted((f"d/f{i}.us.txt", n, *(line.split(",")[k] for k in (0, 1, 2))) for i, lines in enumerate(rows)
+                  for n, line in enumerate(lines, 1) if line)
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "900b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found = pl.lines_from_csv(spark, root)
+            assert sorted(tuple(r) for r in found.select("file_path", "line_no", "date", "close", "volume").collect()) == want
+            assert {r.header for r in found.select("header").distinct().collect()} == {"Date,Close,Volume,High,Low,Note"}
+        assert spark.read.option("recursiveFileLookup", "true").text(root).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+
+
 def test_price_files_become_a_bars_table_and_a_quarantine(spark, tmp_path):
     root = tempfile.mkdtemp(prefix="run-")
     _write(root, "aa.us.txt", '"Date",Note,Open,High,Low,Close,Volume\n2020-01-01,"a, ""b""",1,2,"1",1.5,10\n')

@@ -266,32 +266,36 @@ def _csv_fields(line: str) -> Column:
 def lines_from_csv(spark, root: str, glob: str = "*.txt") -> DataFrame:
     """Read price files under ``root`` (any depth) into the lines layout.
 
-    Spark binds CSV columns by position when given a schema, so each file is
-    read whole as text and its fields are bound by the names in its own first
-    line; files with different column orders therefore stay correct.  A price
-    file holds at most one line per trading day, so a whole file is small.
+    Spark binds CSV columns by position when given a schema, so files are read as lines and
+    their fields are bound by the names in each file's own first line; files with different
+    column orders therefore stay correct.  A file of any size may be cut over several tasks: one
+    row per cut, with the lines before it and the header, joins back to the lines.
     ``file_path`` is the path relative to ``root``; blank lines are skipped.  Fields may be
     quoted, but a line break always ends a line.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-           .text(root, wholetext=True)
-           .select(F.col("value"), F.col("_metadata.file_path").alias("abs_path")))
+    # Numbers of rows ascend within a task, which reads a cut from start to end.
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("lineSep", "\n").text(root)
+             .select(F.replace("value", F.lit("\r"), F.lit("")).alias("value"), F.col("_metadata.file_path").alias("abs_path"),
+                     F.col("_metadata.file_block_start").alias("cut"), F.monotonically_increasing_id().alias("row")))
+    cuts = lines.groupBy("abs_path", "cut").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first_row"),
+                                                F.min_by("value", "row").alias("first_line"))
+    in_file = Window.partitionBy("abs_path").orderBy("cut")
+    before = F.coalesce(F.sum("n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     prefix = root.rstrip("/") + "/"
     prefix = prefix[len("file:"):] if prefix.startswith("file:") else prefix
-    rel = F.regexp_replace(F.regexp_replace("abs_path", "^file:", ""), "^" + re.escape(prefix), "")
-    texts = raw.select(rel.alias("file_path"),
-                       F.split(F.regexp_replace("value", "\r", ""), "\n").alias("rows"))
-    texts = texts.withColumn("header", F.col("rows")[0]).withColumn("names", _csv_fields("header"))
-    texts = texts.select("file_path", F.array_join("names", ",").alias("header"), "names",
-                         F.posexplode(F.slice("rows", 2, 1 << 30)).alias("pos", "value"))
-    body = texts.where(F.col("value") != "").withColumn("fields", _csv_fields("value"))
+    rel = F.regexp_replace(F.regexp_replace("abs_path", "^file:(//)?", ""), "^" + re.escape(prefix), "")
+    cuts = cuts.select("abs_path", "cut", rel.alias("file_path"), (before - F.col("first_row")).alias("shift"),
+                       F.first("first_line").over(in_file).alias("first_line")).withColumn("names", _csv_fields("first_line"))
+    texts = lines.join(cuts, ["abs_path", "cut"]).select(
+        "file_path", F.array_join("names", ",").alias("header"), "names", (F.col("row") + F.col("shift")).alias("pos"), "value")
+    body = texts.where("pos > 0 and value != ''").withColumn("fields", _csv_fields("value"))
 
     def field(name: str) -> Column:
         pos = F.array_position("names", F.lit(name))
         return F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))
 
     return body.select(
-        "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "header",
+        "file_path", F.col("pos").cast("int").alias("line_no"), "header",
         field("Date").alias("date"), field("Open").alias("open"), field("High").alias("high"),
         field("Low").alias("low"), field("Close").alias("close"), field("Volume").alias("volume"),
         field("OpenInt").alias("open_int"),

@@ -6,8 +6,8 @@ the nearest one is used and the difference is stated here:
 
 * ``logistic_regression``: L2 logistic loss with inverse strength 1 is
   MLlib's ``regParam = 1 / n`` on already standardised input.
-* ``linear_svm``: MLlib's ``LinearSVC`` minimises the plain hinge loss with
-  ``regParam = 1 / n``; it has no probability column.
+* ``linear_svm``: MLlib's ``LinearSVC`` has the plain hinge loss only; the squared
+  one is in :mod:`tickframe.ml.svm`.
 * ``random_forest``: unlimited depth is capped at ``MAX_FOREST_DEPTH``, the
   deepest MLlib tree that stays fast; ``sqrt`` features per split.
 * ``mlp``: MLlib's perceptron uses sigmoid hidden units and L-BFGS.
@@ -21,12 +21,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
+    DecisionTreeClassifier, GBTClassifier, LogisticRegression,
     MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.sql import DataFrame
 
 from tickframe.ml.boosting import Boosting
+from tickframe.ml.svm import SquaredHinge
 
 MAX_FOREST_DEPTH = 12
 NO_LIMIT = 1_000  # depth of trees that only their number of leaves bounds
@@ -69,8 +70,7 @@ def estimator(p: Preset, n_features: int, n_rows: int, features_col: str = "feat
         return LogisticRegression(maxIter=p.max_iter or 100, regParam=1.0 / max(n_rows, 1),
                                   elasticNetParam=0.0, standardization=False, **common, **weights)
     if name == "linear_svm":
-        return LinearSVC(maxIter=p.max_iter or 100, regParam=1.0 / max(n_rows, 1),
-                         standardization=False, **common, **weights)
+        return SquaredHinge(steps=p.max_iter or 100, label=label_col)
     if p.family == "tree":
         return DecisionTreeClassifier(maxDepth=p.max_depth or 5, impurity="gini", seed=seed,
                                       **common, **weights)

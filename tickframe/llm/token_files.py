@@ -22,6 +22,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -43,6 +45,8 @@ _FOOTER = struct.Struct("<IBI")
 _LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+").match
 _MARKS = re.compile(rb"[!\"#$%&()*+,\-./:;=?@\[\]^_`{}~]+").fullmatch
 _CACHED_WORDS = 1_500_000
+# Texts are encoded together up to about so many characters; each counts as `_DOCUMENT` more.
+_AT_ONCE, _DOCUMENT = 8_000_000, 1_000
 
 
 class WordEncoder:
@@ -98,19 +102,25 @@ class WordEncoder:
                 self.words[marks] = self._ids(marks)
             self.words[word] = self.words[word[:end]] + self.words[marks]
 
-    @staticmethod
-    def _cut(text: bytes) -> list[bytes]:
-        """Words in lower case, as the vocabulary has them, unless a special token may be near."""
-        return (text if b"<|" in text else text.lower()).split()
-
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text as little-endian 32-bit numbers; a null text has none."""
-        cut = [self._cut((t or "").encode("utf-8", "replace")) for t in texts]
+        """Ids of each text as little-endian 32-bit numbers; a null text has none.
+
+        Arrow cuts the texts and numbers the different words, so each is looked up once a call.
+        """
+        whole = pa.array([(t or "").encode("utf-8", "replace") for t in texts], pa.large_binary()).cast(pa.large_string())
+        # Lower case, as the vocabulary has it, unless a special token may be near.
+        cut = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(whole, "<|"), whole, pc.ascii_lower(whole)))
+        numbered = cut.flatten().dictionary_encode()
+        words = numbered.dictionary.cast(pa.large_binary()).to_pylist()
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
-        self._learn(set().union(*cut) - self.words.keys())
-        for words in cut:
-            yield b"".join(map(self.words.__getitem__, words))
+        self.words[b""] = b""  # what white space at an end leaves
+        self._learn(set(words) - self.words.keys())
+        ids = pa.array(list(map(self.words.__getitem__, words)), pa.large_binary()).take(numbered.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.asarray(cut.offsets)]
+        flat = memoryview(ids.buffers()[2] or b"")
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            yield bytes(flat[start:end])
 
 
 @lru_cache(maxsize=2)
@@ -190,8 +200,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> None
                 store.create_dir(path, recursive=True)
                 writer = FrameWriter(store.open_output_stream(f"{path}/{name}", compression=None))
             ids, texts = frame["doc_id"].tolist(), frame["text"].tolist()
-            for at in range(0, len(ids), 500):
-                for doc_id, found in zip(ids[at:at + 500], encoder.encode(texts[at:at + 500])):
+            share = np.cumsum([len(t or "") + _DOCUMENT for t in texts], dtype=np.int64) // _AT_ONCE
+            starts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(ids)]
+            for at, end in zip(starts[:-1], starts[1:]):
+                for doc_id, found in zip(ids[at:end], encoder.encode(texts[at:end])):
                     writer.add(doc_id, found + _END)
                     tokens += len(found) // 4 + 1
         if writer:

@@ -71,8 +71,8 @@ class WordEncoder:
         return np.array(ids, "<u4").tobytes()
 
     def _learn_letters(self, words: list[bytes]) -> None:
-        for at in range(0, len(words), 5000):
-            part = words[at:at + 5000]
+        for at in range(0, len(words), 500):
+            part = words[at:at + 500]
             text = b" ".join(part).decode().lower()
             ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             flat, start = ids.tobytes(), 0

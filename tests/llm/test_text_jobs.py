@@ -85,6 +85,12 @@ def test_simhash_groups_equal_brute_force(spark, docs):
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_a_shared_id_joins_the_groups_of_its_texts(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(500)) for x in "abc")
+    docs = spark.createDataFrame([(3, a), (4, b), (5, a), (5, b), (6, c), (7, c)], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()} == {(3, 3), (4, 3), (5, 3), (6, 6), (7, 6)}
+
+
 def test_texts_that_share_an_id_are_kept_unless_near_copies(spark):
     # Made up: unrelated texts under one id, one of them a near copy of an earlier document.
     texts = [" ".join(f"{c}{i}" for i in range(500)) for c in "abcd"]
@@ -125,6 +131,16 @@ def test_pieces_equal_the_library_and_decode(spark, docs):
         assert r.ids == (None if r.text is None else library.encode(r.text)) and r.restored is not False
 
 
+def test_long_text_without_spaces_equals_the_library():
+    """Made up: units of thousands of characters, some so regular that windows may never agree."""
+    with open(pieces.default_model(), "rb") as file:
+        model = pieces.PieceModel(file.read())
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(letters, k=3000)) for letters in ("的一是不了在人有我他这中大来", "abcdefghij0123456789-_/", "étionqueaux", "🙂é\u0301")]
+    texts += ["a" * 2500, "ab" * 1500, "日本" * 900, "x" * 511 + "y", "thequickbrownfox" * 100, "=" * 700 + "end"]
+    assert [found.tolist() for found in model.encode(texts)] == [model.library.encode(t) for t in texts]
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, tmp_path):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     token_files.write_token_files(docs, f"file://{tmp_path}/ids", path)

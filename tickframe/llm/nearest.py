@@ -56,15 +56,15 @@ def _in_full(held: DataFrame, asking: DataFrame, count: int) -> DataFrame:
     """``count`` vectors dealt to blocks, and every query in each block.  Block numbers are negative."""
     blocks = count // CELL_ROWS + 1
     block = {False: -1 - F.pmod(F.xxhash64("id"), F.lit(blocks)), True: F.explode(F.sequence(F.lit(-blocks), F.lit(-1)))}
-    filed = [table.select("id", "vector", F.lit(asks).alias("asks"), block[asks].alias("bucket"))
+    filed = [table.select("id", F.lit(asks).alias("asks"), block[asks].alias("bucket"))
              for table, asks in ((held, False), (asking, True))]
     return filed[0].union(filed[1])
 
 
-def _ranked(filed: DataFrame, neighbours: int) -> DataFrame:
+def _ranked(filed: DataFrame, known: DataFrame, neighbours: int) -> DataFrame:
     """Each query's best among the vectors in its buckets: ``query_id, rank, vec_id, score``.
 
-    ``filed`` has ``bucket, id, vector, asks``.  A bucket with many vectors or queries is
+    ``filed`` has ``bucket, id, asks``, and ``known`` the ``vector`` of each ``id, asks``.  A bucket with many vectors or queries is
     dealt to cells, with every share of its vectors against every share of its queries.
     """
     shares = [F.greatest(F.lit(1), F.ceil(F.count_if(side) / CELL_ROWS)).cast("int") for side in (F.col("asks"), ~F.col("asks"))]
@@ -97,7 +97,7 @@ def _ranked(filed: DataFrame, neighbours: int) -> DataFrame:
                 real = score > -np.inf
                 yield pd.DataFrame({"query_id": query[real], "vec_id": vector[real], "score": score[real]})
 
-    met = (dealt.select(cell.alias("_cell"), "asks", "id", "vector")
+    met = (dealt.select(cell.alias("_cell"), "asks", "id").join(known, ["id", "asks"])
            .repartition(shuffle_partitions(filed.sparkSession), "_cell").sortWithinPartitions("_cell")
            .mapInPandas(compare, "query_id bigint, vec_id bigint, score double"))
     return _first(met, neighbours)
@@ -136,18 +136,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     fine, asked = held.filter("_band is not null"), asking.filter("_length is not null").select("id", "vector")
     place = F.shiftleft(F.col("_band"), _AXIS_BITS) + F.col("_axis")
     share = F.pow(F.lit(BAND), F.col("_band") - F.col("_depth"))
-    own = (fine.select("id", "vector", "_band", F.explode(_axes_udf(tables, 1)("vector", share)).alias("_axis"))
-           .select("id", "vector", F.lit(False).alias("asks"), place.alias("bucket")))
+    # Stored by id, so that every vector is hashed once.
+    own = freeze(fine.select("id", "_band", F.explode(_axes_udf(tables, 1)("vector", share)).alias("_axis"))
+                 .select("id", F.lit(False).alias("asks"), place.alias("bucket")))
     looks = (asked.select("id", F.explode(_axes_udf(tables, probes)("vector", F.lit(1.0))).alias("_axis"))
              .withColumn("_band", F.explode(F.array(*map(F.lit, sizes)).cast("array<bigint>")))
-             .select("id", place.alias("bucket")).join(own.select("bucket").distinct(), "bucket", "left_semi")
-             .join(asked, "id").select("id", "vector", F.lit(True).alias("asks"), "bucket"))
-    found = freeze(_ranked(own.union(looks), neighbours))
+             .select("id", F.lit(True).alias("asks"), place.alias("bucket"))
+             .join(own.select("bucket").distinct(), "bucket", "left_semi").select(*own.columns))
+    known = fine.select("id", F.lit(False).alias("asks"), "vector").union(asked.select("id", F.lit(True).alias("asks"), "vector"))
+    found = freeze(_ranked(own.union(freeze(looks)), known, neighbours))
     full = found.groupBy("query_id").agg(F.count("*").alias("n")).filter(F.col("n") >= min(neighbours, count - 1))
     short = freeze(asked.join(full, F.col("id") == F.col("query_id"), "left_anti"))
     if short.isEmpty():
         return found
-    rest = _ranked(_in_full(fine, short, count), neighbours)
+    rest = _ranked(_in_full(fine, short, count), known, neighbours)
     return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").select(*rest.columns).union(rest)
 
 

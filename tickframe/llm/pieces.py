@@ -33,6 +33,7 @@ _PIECES = (StructType().add("ids", ArrayType(IntegerType())).add("n_pieces", Int
            .add("restored", BooleanType()))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_UNITS, _MEMO_BITS = 300_000, 20
+_WINDOW, _TABLE_CELLS = 128, 200_000
 
 
 def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
@@ -150,8 +151,8 @@ class PieceModel:
             open_ = open_[~wrong & (latest >= 0)]
         return fine
 
-    def _encode_equal(self, units: list[str]) -> list[bytes]:
-        """Encode units of one length together; ids come as 32-bit numbers in bytes."""
+    def _tables(self, units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For units of one length and every end position: best score, its last piece and where that starts."""
         codes = _codes(units)
         count, length = codes.shape
         hashes = _prefix_hashes(codes)
@@ -177,18 +178,64 @@ class PieceModel:
             chosen = totals.argmax(1)
             rows = np.arange(count)
             best[:, end], piece[:, end], start[:, end] = totals[rows, chosen], ids[rows, chosen], begins[chosen]
-        out = []
-        for unit, pieces, starts in zip(units, piece.tolist(), start.tolist()):
-            ids, end = [], length
-            while end:
-                i, begin = pieces[end], starts[end]
-                if i == self.unknown:
-                    ids += self.bytes[list(unit[begin:end].encode("utf-8", "replace"))][::-1].tolist()
-                else:
-                    ids.append(i)
-                end = begin
-            out.append(np.array(ids[::-1], np.int32).tobytes())
-        return out
+        return best, piece, start
+
+    def _read_back(self, unit: str, pieces: list[int], starts: list[int]) -> bytes:
+        """The ids of the best way to the end of ``unit``, as 32-bit numbers in bytes."""
+        ids, end = [], len(unit)
+        while end:
+            i, begin = pieces[end], starts[end]
+            if i == self.unknown:
+                ids += self.bytes[list(unit[begin:end].encode("utf-8", "replace"))][::-1].tolist()
+            else:
+                ids.append(i)
+            end = begin
+        return np.array(ids[::-1], np.int32).tobytes()
+
+    def _encode_equal(self, units: list[str]) -> list[bytes]:
+        """Encode units of one length together."""
+        _, piece, start = self._tables(units)
+        return [self._read_back(*found) for found in zip(units, piece.tolist(), start.tolist())]
+
+    def _encode_long(self, units: list[str]) -> dict[str, bytes]:
+        """Encode long units, such as text without spaces, by windows that advance together.
+
+        A position's entry depends on as many positions before it as the longest piece has
+        characters.  So where two overlapping windows agree for that long, the later one is right
+        from there on.  A unit whose windows never agree is encoded in one go.
+        """
+        width = _WINDOW + 8 * self.longest
+        places: dict[int, list[tuple[str, int]]] = {}
+        for unit in units:
+            for at in range(0, len(unit), _WINDOW):
+                places.setdefault(min(width, len(unit) - at), []).append((unit, at))
+        tables = {}
+        for size, windows in places.items():
+            for first in range(0, len(windows), _TABLE_CELLS // size + 1):
+                part = windows[first:first + _TABLE_CELLS // size + 1]
+                tables.update(zip(part, zip(*self._tables([unit[at:at + size] for unit, at in part]))))
+        return {unit: self._join_windows(unit, tables) or self._encode_equal([unit])[0] for unit in units}
+
+    def _join_windows(self, unit: str, tables: dict) -> bytes | None:
+        piece, start = np.zeros(len(unit) + 1, np.int64), np.zeros(len(unit) + 1, np.int64)
+        score = np.zeros(len(unit) + 1)
+        for at in range(0, len(unit), _WINDOW):
+            best, pieces, starts = tables[unit, at]
+            end, fresh = at + len(pieces), 0
+            if at:
+                both = min(8 * self.longest + 1, len(pieces))
+                same = (piece[at:at + both] == pieces[:both]) & (start[at:at + both] == starts[:both] + at)
+                if self.unigram:  # scores count from different starts
+                    apart = score[at:at + both] - best[:both]
+                    same[1:] &= np.abs(np.diff(apart)) < 1e-6
+                runs = np.convolve(same[1:], np.ones(self.longest, int), "valid") == self.longest
+                if both == len(pieces) and end == len(unit) + 1 and not runs.any():
+                    break  # the window before reaches the end as well
+                if not runs.any():
+                    return None
+                fresh = int(runs.argmax()) + self.longest
+            piece[at + fresh:end], start[at + fresh:end], score[at + fresh:end] = pieces[fresh:], starts[fresh:] + at, best[fresh:]
+        return self._read_back(unit, piece.tolist(), start.tolist())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; a null text has none.  Units seen before come from a bounded store."""
@@ -196,7 +243,10 @@ class PieceModel:
         if len(self.units) > _CACHED_UNITS:
             self.units.clear()
         new: dict[int, list[str]] = {}
-        for unit in set().union(*cut) - self.units.keys():
+        unseen = set().union(*cut) - self.units.keys()
+        long = [unit for unit in unseen if len(unit) > 4 * _WINDOW]
+        self.units.update(self._encode_long(long))
+        for unit in unseen.difference(long):
             new.setdefault(len(unit), []).append(unit)
         for units in new.values():
             step = max(1, 200_000 // (len(units[0]) + 16))

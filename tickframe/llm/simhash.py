@@ -107,10 +107,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: in
     """
     marked = freeze(docs.select("doc_id", _bits_udf(shingle)("text").alias("bits")))
     distinct = freeze(marked.filter("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("first")))
-    # Rows that share an id but not a text belong together too.
-    shared = (marked.join(distinct, "bits").filter("doc_id != first")
-              .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-              .join(distinct.select(F.col("first").alias("a")), "a", "left_semi"))
+    # Rows that share an id but not a text belong together too: their fingerprints all link to one of them.
+    firsts = marked.join(distinct, "bits").filter("doc_id is not null").select("doc_id", F.col("first").alias("a"))
+    mixed = firsts.groupBy("doc_id").agg(F.min("a").alias("b"), F.max("a").alias("_top")).filter("b < _top").drop("_top")
+    shared = firsts.join(mixed, "doc_id").filter("a != b").select("a", "b")
     found = groups(_near_links(distinct, most_bits).union(shared))
     classes = distinct.join(found, F.col("first") == F.col("node"), "left").select(
         F.col("bits").alias("_bits"), F.coalesce("smallest", "first").alias("component_id"))

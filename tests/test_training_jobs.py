@@ -55,9 +55,38 @@ def test_fold_scores_and_their_mean(spark, root):
     assert sorted(scores) == list(range(5)) and mean == pytest.approx(sum(scores.values()) / 5)
 
 
-def test_importances_sum_to_one_or_are_absent(spark, root):
-    values = [r.importance for r in training.model_importance(spark, root).collect()]
-    assert not values or (sum(values) == pytest.approx(1) and values == sorted(values, reverse=True))
+@pytest.fixture(scope="module")
+def trees(spark, small, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("trees"))
+    os.symlink(tables.table_path(small, "price_lines"), tables.table_path(folder, "price_lines"))
+    _presets(spark, small, folder, ["decision_tree", "random_forest", "gradient_boosting", "hist_boosting", "light_boosting"])
+    return folder
+
+
+def test_importances_of_the_winning_tree_sum_to_one(spark, trees):
+    values = [r.importance for r in training.model_importance(spark, trees).collect()]
+    assert len(values) == 15 and sum(values) == pytest.approx(1) and values == sorted(values, reverse=True)
+
+
+@pytest.mark.parametrize("fit", [training.fit_random_forest, training.fit_gradient_boosting, training.fit_linear_svm, training.fit_mlp,
+                                 training.fit_hist_boosting, training.fit_light_boosting], ids=lambda f: f.__name__)
+def test_fits_repeat_and_reach_the_least_accuracy(spark, small, tmp_path, labels, fit):
+    os.symlink(tables.table_path(small, "price_lines"), tables.table_path(str(tmp_path), "price_lines"))
+    _presets(spark, small, str(tmp_path))
+    first, second = (sorted(fit(spark, str(tmp_path)).collect()) for _ in range(2))
+    assert first == second and len(first) == labels.count() and {r.prediction for r in first} <= {0, 1}
+    assert ev.metrics(spark.createDataFrame(first).join(labels, ["symbol", "date"])).first().accuracy >= 0.45
+
+
+def test_the_whole_run_reports_every_part(spark, root, tmp_path):
+    report = {(r.section, r.name): r.value for r in training.train_direction_model(spark, root, f"{tmp_path}/model").collect()}
+    accuracy = {name.split(".")[0]: value for (section, name), value in report.items() if name.endswith(".accuracy")}
+    assert set(accuracy) == {"logistic_regression", "decision_tree"}
+    best = max(accuracy, key=accuracy.get)
+    assert report["best", best] == accuracy[best] and report["model", f"{tmp_path}/model"] == 15
+    folds = [report["validation", f"fold{i}"] for i in range(5)]
+    assert report["validation", "mean"] == pytest.approx(sum(folds) / 5)
+    assert report["backtest", "n_rows"] > 0 and report["backtest", "max_drawdown"] <= 0
 
 
 def test_a_saved_model_predicts_as_before(spark, root, tmp_path):

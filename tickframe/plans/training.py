@@ -163,8 +163,11 @@ def benchmark_models(spark: SparkSession, root: str) -> DataFrame:
     return run_benchmark(spark, root).table
 
 
-def walk_forward_scores(bench: Benchmark, n_splits: int = 5, workers: int = PARALLEL_FITS) -> DataFrame:
-    """Refit the best preset on each expanding fold; per-fold accuracy and their mean (fold NULL)."""
+def walk_forward_scores(bench: Benchmark, n_splits: int = 5, workers: int = PARALLEL_FITS, fit_rows: int = TRAIN_CAP) -> DataFrame:
+    """Refit the best preset on each expanding fold; per-fold accuracy and their mean (fold NULL).
+
+    A fit sees at most ``fit_rows`` rows of its fold, drawn at random.
+    """
     setup = bench.setup
     spark = setup.train.sparkSession
     name = bench.best or setup.presets[0].preset
@@ -178,7 +181,7 @@ def walk_forward_scores(bench: Benchmark, n_splits: int = 5, workers: int = PARA
         tr = rows.join(fold.where(F.col("role") == "train").select("symbol", "date"), ["symbol", "date"])
         te = rows.join(fold.where(F.col("role") == "test").select("symbol", "date"), ["symbol", "date"])
         prep = mp.Preparation(setup.prep.features, setup.prep.scaling, sel.class_weights(tr))
-        model = mp.fit_preset(pn.cap_sample(tr, TRAIN_CAP, SEED), preset, prep)
+        model = mp.fit_preset(pn.cap_sample(tr, fit_rows, SEED), preset, prep)
         scored = mp.predict(model, te, keep=("symbol", "date", "target"))
         acc = scored.agg(ev.accuracy()).collect()[0][0]
         return i, float(acc) if acc is not None else None
@@ -196,11 +199,11 @@ def walk_forward_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def walk_forward_backtest(spark: SparkSession, root: str, preset: str = "logistic_regression", n_splits: int = 5,
-                          summary_path: str | None = None) -> DataFrame:
+                          summary_path: str | None = None, fit_rows: int = TRAIN_CAP) -> DataFrame:
     """Calls on each expanding time fold by a model that knew only earlier labels, and what they earn.
 
     A fold's model, with its selection and scaling, is fitted on the rows whose next bar was out by
-    the fold's first day.  A call earns the return of the next bar.  Total return, Sharpe ratio and
+    the fold's first day, at most ``fit_rows`` of them.  A call earns the return of the next bar.  Total return, Sharpe ratio and
     drawdown go to ``summary_path``, or a fresh folder under the checkpoint folder.
     """
     chosen = next(p for p in read_presets(tables.model_presets(spark, root)) if p.preset == preset)
@@ -217,7 +220,7 @@ def walk_forward_backtest(spark: SparkSession, root: str, preset: str = "logisti
         rows = panel.join(tested.where(F.col("fold") == fold), ["symbol", "date"])
         if known.select("target").distinct().count() < 2:  # nothing to learn yet: stay out
             return rows.select("fold", "symbol", "date", "next_ret", F.lit(0).alias("prediction"))
-        model = mp.fit_preset(pn.cap_sample(known, TRAIN_CAP, SEED), chosen, preparation(known))
+        model = mp.fit_preset(pn.cap_sample(known, fit_rows, SEED), chosen, preparation(known))
         return mp.predict(model, rows, keep=("fold", "symbol", "date", "next_ret"))
 
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:

@@ -46,7 +46,7 @@ _LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+").match
 _MARKS = re.compile(rb"[!\"#$%&()*+,\-./:;=?@\[\]^_`{}~]+").fullmatch
 _CACHED_WORDS = 1_500_000
 # Texts are encoded together up to about so many characters; each counts as `_DOCUMENT` more.
-_AT_ONCE, _DOCUMENT = 8_000_000, 1_000
+_AT_ONCE, _DOCUMENT = 16_000_000, 1_000
 
 
 class WordEncoder:
@@ -75,12 +75,11 @@ class WordEncoder:
             part = words[at:at + 500]
             text = b" ".join(part).decode().lower()
             ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            flat, start = ids.tobytes(), 0
-            for word, end in zip(part, ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist(), strict=True):
-                self.words[word] = flat[start:end]
-                start = end
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            pieces = map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends))
+            self.words.update(zip(part, pieces, strict=True))
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         letters, marked = set(), {}
         for word in words:
             found = _LETTERS(word)
@@ -115,8 +114,12 @@ class WordEncoder:
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
         self.words[b""] = b""  # what white space at an end leaves
-        self._learn(set(words) - self.words.keys())
-        ids = pa.array(list(map(self.words.__getitem__, words)), pa.large_binary()).take(numbered.indices)
+        known = list(map(self.words.get, words))
+        new = [i for i, found in enumerate(known) if found is None]
+        self._learn([words[i] for i in new])
+        for i in new:
+            known[i] = self.words[words[i]]
+        ids = pa.array(known, pa.large_binary()).take(numbered.indices)
         ends = np.frombuffer(ids.buffers()[1], np.int64)[np.asarray(cut.offsets)]
         flat = memoryview(ids.buffers()[2] or b"")
         for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -83,6 +86,23 @@ def test_it_beats_first_order_trees_and_survives_saving(spark, tmp_path):
     assert gains.sum() == pytest.approx(1) and gains[:3].min() > gains[3:].max()
 
 
+@pytest.mark.parametrize("settings", [dict(leaves=16, depth=1000)], ids=["leaves"])
+def test_histograms_stay_off_the_driver(spark, monkeypatch, settings):
+    rng, sizes, collect = np.random.default_rng(9), [], RDD.collect
+
+    def counted(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    x = rng.normal(size=(2000, 4))
+    rows = table(spark, x, x[:, 0] * x[:, 1] > 0, np.ones(2000))
+    monkeypatch.setattr(RDD, "collect", counted)
+    Boosting(trees=2, rate=0.1, **settings).fit(rows)
+    # One histogram alone has 4 features, 256 bins and 3 sums of 8 bytes: 24,576 bytes.
+    assert sizes and max(sizes) < 20_000
+
+
 def test_trees_of_31_leaves_and_odd_tables(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=(3000, 2))

@@ -86,7 +86,7 @@ def test_it_beats_first_order_trees_and_survives_saving(spark, tmp_path):
     assert gains.sum() == pytest.approx(1) and gains[:3].min() > gains[3:].max()
 
 
-@pytest.mark.parametrize("settings", [dict(leaves=16, depth=1000)], ids=["leaves"])
+@pytest.mark.parametrize("settings", [dict(leaves=16, depth=4), dict(leaves=16, depth=1000)], ids=["levels", "leaves"])
 def test_histograms_stay_off_the_driver(spark, monkeypatch, settings):
     rng, sizes, collect = np.random.default_rng(9), [], RDD.collect
 

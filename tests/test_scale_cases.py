@@ -7,10 +7,11 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tickframe import session
 from tickframe.operators import selection as sel
 from tickframe.operators.indicators import add_ema
 from tickframe.operators.requests import parse_feature_bodies
-from tickframe.plans import live, panel, scoring, streams
+from tickframe.plans import decisions, live, monitoring, panel, scoring, streams, trading, training
 from tickframe.sources import tables
 
 GOOD = '{"features": [' + ", ".join(["1.5"] * 15) + "]}"
@@ -67,3 +68,10 @@ def test_streams_read_folder_tables(spark, small, tmp_path):
         got, want = stream(spark, str(tmp_path)), batch(spark, small)
         assert got.count() == want.count()
         assert got.select(*want.columns).exceptAll(want).isEmpty()
+
+
+def test_large_tables_get_more_and_smaller_tasks(spark, small, monkeypatch):
+    before = [sorted(job(spark, small).collect(), key=repr) for job in (monitoring.split_events, trading.grade_live_calls)]
+    monkeypatch.setattr(session, "ROWS_A_TASK", 100)
+    assert trading.refreshed_series(spark, small).rdd.getNumPartitions() > session.shuffle_partitions(spark)
+    assert before == [sorted(job(spark, small).collect(), key=repr) for job in (monitoring.split_events, trading.grade_live_calls)]

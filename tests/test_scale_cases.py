@@ -75,3 +75,11 @@ def test_large_tables_get_more_and_smaller_tasks(spark, small, monkeypatch):
     monkeypatch.setattr(session, "ROWS_A_TASK", 100)
     assert trading.refreshed_series(spark, small).rdd.getNumPartitions() > session.shuffle_partitions(spark)
     assert before == [sorted(job(spark, small).collect(), key=repr) for job in (monitoring.split_events, trading.grade_live_calls)]
+
+
+def test_calls_and_what_follows_come_from_one_read(spark, small, monkeypatch):
+    calls, bars = [], decisions.bars
+    for module in (decisions, panel):
+        monkeypatch.setattr(module, "bars", lambda *a: calls.append("bars") or bars(*a))
+    decisions.call_confidence(spark, small)
+    assert calls == ["bars"]

@@ -83,3 +83,10 @@ def test_calls_and_what_follows_come_from_one_read(spark, small, monkeypatch):
         monkeypatch.setattr(module, "bars", lambda *a: calls.append("bars") or bars(*a))
     decisions.call_confidence(spark, small)
     assert calls == ["bars"]
+
+
+def test_a_fit_and_its_check_share_the_panel(spark, small, monkeypatch):
+    calls, build = [], training.training_panel
+    monkeypatch.setattr(training, "training_panel", lambda *a: calls.append("panel") or build(*a))
+    training.load_model(spark, small)
+    assert calls == ["panel"]

@@ -12,6 +12,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tickframe.ml import boosting
 from tickframe.ml.boosting import Boosting
 
 
@@ -98,7 +99,9 @@ def test_histograms_stay_off_the_driver(spark, monkeypatch, settings):
     x = rng.normal(size=(2000, 4))
     rows = table(spark, x, x[:, 0] * x[:, 1] > 0, np.ones(2000))
     monkeypatch.setattr(RDD, "collect", counted)
-    Boosting(trees=2, rate=0.1, **settings).fit(rows)
+    alone = Boosting(trees=2, rate=0.1, **settings).fit(rows)
+    monkeypatch.setattr(boosting, "_PARTITION_ROWS", 900)
+    assert Boosting(trees=2, rate=0.1, **settings).fit(rows)._content() == alone._content()
     # One histogram alone has 4 features, 256 bins and 3 sums of 8 bytes: 24,576 bytes.
     assert sizes and max(sizes) < 20_000
 

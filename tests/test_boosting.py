@@ -115,3 +115,12 @@ def test_trees_of_31_leaves_and_odd_tables(spark):
     constant = table(spark, np.zeros((10, 2)), np.ones(10), np.ones(10))
     assert {r.prediction for r in Boosting(3, 0.1, 4, 2).fit(constant).transform(constant).collect()} == {1.0}
     assert Boosting(3, 0.1, 4, 2).fit(constant.limit(0)).transform(constant).filter(F.col("prediction") == 0).count() == 10
+
+
+def test_a_tree_of_few_rows_takes_one_job(spark, monkeypatch):
+    rng, jobs, collect = np.random.default_rng(11), [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: jobs.append(1) or collect(rdd))
+    x = rng.normal(size=(2000, 4))
+    model = Boosting(trees=3, rate=0.1, leaves=31, depth=1000).fit(table(spark, x, x[:, 0] * x[:, 1] > 0, np.ones(2000)))
+    # Two more: labels are summed, and the stored rows counted.
+    assert len(model._content()["trees"]) == 3 and len(jobs) <= 5

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tickframe.operators import importance
 from tickframe.operators.importance import linear_permutation_importance
 from tickframe.operators.linear import LinearModel, LinearTerm
 from tickframe.plans import features
@@ -42,6 +43,17 @@ def test_expected_permutation_importance_matches_all_pairs(spark):
     assert got["a"] > got["c"]
 
 
+def test_importance_is_the_same_when_values_are_counted_by_ranges(spark, monkeypatch):
+    rnd = random.Random(6)
+    rows = [(rnd.gauss(0, 1), rnd.choice([0.0, 1.0, 1.0]), rnd.randrange(2)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "a double, b double, target int").repartition(3)
+    model = LinearModel(1, "m", 0.1, (LinearTerm(0, "a", 0.2, 2.0, 1.5), LinearTerm(1, "b", 1.0, 0.5, -0.4)))
+    whole = linear_permutation_importance(df, model).collect()
+    monkeypatch.setattr(importance, "RANGE_ROWS", 150)
+    monkeypatch.setattr(importance, "_PACKED_ROWS", 100)
+    assert linear_permutation_importance(df, model).collect() == whole
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -124,3 +124,10 @@ def test_a_tree_of_few_rows_takes_one_job(spark, monkeypatch):
     model = Boosting(trees=3, rate=0.1, leaves=31, depth=1000).fit(table(spark, x, x[:, 0] * x[:, 1] > 0, np.ones(2000)))
     # Two more: labels are summed, and the stored rows counted.
     assert len(model._content()["trees"]) == 3 and len(jobs) <= 5
+
+
+def test_rows_stay_off_the_driver_when_bins_are_cut(spark, monkeypatch):
+    x = np.random.default_rng(13).normal(size=(2000, 4))
+    rows = table(spark, x, x[:, 0] > 0, np.ones(2000))
+    monkeypatch.setattr(type(rows), "toPandas", lambda _: pytest.fail("rows were collected"))
+    assert len(Boosting(trees=1, rate=0.1, leaves=4, depth=2).fit(rows)._content()["trees"]) == 1

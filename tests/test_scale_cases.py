@@ -90,3 +90,10 @@ def test_a_fit_and_its_check_share_the_panel(spark, small, monkeypatch):
     monkeypatch.setattr(training, "training_panel", lambda *a: calls.append("panel") or build(*a))
     training.load_model(spark, small)
     assert calls == ["panel"]
+
+
+def test_a_task_never_gets_too_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_A_TASK", 100)
+    found = session.spread(spark.range(600).coalesce(1), 600, "id")
+    sizes = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 200

@@ -131,3 +131,12 @@ def test_rows_stay_off_the_driver_when_bins_are_cut(spark, monkeypatch):
     rows = table(spark, x, x[:, 0] > 0, np.ones(2000))
     monkeypatch.setattr(type(rows), "toPandas", lambda _: pytest.fail("rows were collected"))
     assert len(Boosting(trees=1, rate=0.1, leaves=4, depth=2).fit(rows)._content()["trees"]) == 1
+
+
+def test_all_trees_of_a_small_table_take_one_job(spark, monkeypatch):
+    rng, jobs, collect = np.random.default_rng(15), [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: jobs.append(1) or collect(rdd))
+    x = rng.normal(size=(2000, 4))
+    model = Boosting(trees=20, rate=0.1, leaves=8, depth=3).fit(table(spark, x, x[:, 0] * x[:, 1] > 0, np.ones(2000)))
+    # One more sums the labels.
+    assert len(model._content()["trees"]) == 20 and len(jobs) == 2

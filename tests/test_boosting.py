@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickframe.ml import boosting
 from tickframe.ml.boosting import Boosting
+from tickframe.ml.presets import Preset, estimator
 
 
 def plain_margins(x, y, w, trees, rate, leaves, depth, penalty, least_rows, least_curvature):
@@ -140,3 +141,15 @@ def test_all_trees_of_a_small_table_take_one_job(spark, monkeypatch):
     model = Boosting(trees=20, rate=0.1, leaves=8, depth=3).fit(table(spark, x, x[:, 0] * x[:, 1] > 0, np.ones(2000)))
     # One more sums the labels.
     assert len(model._content()["trees"]) == 20 and len(jobs) == 2
+
+
+def test_the_gradient_boosting_preset_takes_one_job(spark, monkeypatch):
+    rng, jobs, collect = np.random.default_rng(17), [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: jobs.append(1) or collect(rdd))
+    x = rng.normal(size=(2000, 4))
+    rows = table(spark, x, x[:, 0] * x[:, 1] > 0, np.ones(2000))
+    preset = Preset("gradient_boosting", 4, "boosting", False, False, n_trees=30, max_depth=3, learning_rate=0.1)
+    model = estimator(preset, 4, 2000).fit(rows)
+    # One more sums the labels.
+    assert len(jobs) == 2 and len(model._content()["trees"]) == 30
+    assert model.transform(rows).where("prediction = target").count() > 1700
